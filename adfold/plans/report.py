@@ -267,3 +267,66 @@ def source_freshness(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TE
     return freshness({t: read_table(spark, root, t).select("client", "insert_date") for t in FEED_TABLES},
                      tenant, as_of)
 
+
+
+# ------------------------------------------------------------ reference SQL
+def _layers() -> str:
+    from pathlib import Path
+    return Path(__file__).with_name("marketing_layers.sql").read_text()
+
+
+def layered_sql(select: str) -> str:
+    """A DuckDB statement: the layered marketing CTEs followed by ``select``."""
+    return "WITH\n" + _layers() + "\n" + select
+
+
+_PERIOD_COLS = ("date, tactic_pacing, spend, spend_ga, spend_conv, spend_rev, clicks, clicks_ga, "
+                "clicks_conv, impressions, sessions, engine, connection, campaign")
+
+REPORT_SQL = {
+    "feed_amazon_campaigns": layered_sql("SELECT * FROM feed_amazon_campaigns"),
+    "feed_instacart_campaigns": layered_sql("SELECT * FROM feed_instacart_campaigns"),
+    "feed_bing_ads": layered_sql("SELECT * FROM feed_bing_ads"),
+    "feed_facebook_ads": layered_sql("SELECT * FROM feed_facebook_ads"),
+    "feed_ga_sessions": layered_sql("SELECT * FROM feed_ga_sessions"),
+    "stage_amazon": layered_sql("SELECT * FROM stage_amazon"),
+    "stage_instacart": layered_sql("SELECT * FROM stage_instacart"),
+    "stage_bing": layered_sql("SELECT * FROM stage_bing"),
+    "stage_facebook": layered_sql("SELECT * FROM stage_facebook"),
+    "stage_analytics": layered_sql("SELECT * FROM stage_analytics"),
+    "all_platforms": layered_sql("SELECT * FROM all_platforms"),
+    "platform_rollup": layered_sql("SELECT * FROM all_platforms"),
+    "enrich_fact": layered_sql("SELECT * FROM enrich_fact"),
+    "cross_channel_report": layered_sql("SELECT * EXCLUDE (_dw_connection) FROM enrich_fact"),
+    "report_for_period": layered_sql(
+        f"SELECT {_PERIOD_COLS} FROM enrich_fact WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'"),
+    "pacing_daily_totals": layered_sql(
+        "SELECT date, tactic_pacing, channel, CAST(sum(spend) AS DECIMAL(28,7)) AS spend,"
+        " CAST(sum(impressions) AS DECIMAL(28,7)) AS impressions, CAST(sum(clicks) AS DECIMAL(28,7)) AS clicks,"
+        " CAST(sum(sessions) AS BIGINT) AS sessions,"
+        " CAST(sum(conversions_platform) AS DECIMAL(28,7)) AS conversions_platform,"
+        " CAST(sum(revenue_platform) AS DECIMAL(28,7)) AS revenue_platform,"
+        " CAST(sum(spend_ga) AS DECIMAL(28,7)) AS spend_ga, CAST(sum(spend_conv) AS DECIMAL(28,7)) AS spend_conv"
+        " FROM enrich_fact GROUP BY date, tactic_pacing, channel"),
+    "pacing_group": layered_sql("SELECT DISTINCT tactic, connection, engine, channel, tactic_pacing FROM paced"),
+    "coverage_totals": layered_sql(
+        "SELECT 'engine' AS scope, engine AS value, CAST(sum(sessions) AS DECIMAL(28,7)) AS total,"
+        " CAST(NULL AS DECIMAL(28,7)) AS revenue_total, coalesce(sum(sessions) > 0, false) AS gate_open"
+        " FROM regrouped GROUP BY engine"
+        " UNION ALL SELECT 'connection', connection, CAST(sum(conversions_platform) AS DECIMAL(28,7)),"
+        " CAST(sum(revenue_platform) AS DECIMAL(28,7)), coalesce(sum(conversions_platform) > 0, false)"
+        " FROM regrouped GROUP BY connection"),
+}
+
+SOURCE_FRESHNESS_SQL = """
+WITH m AS (
+  SELECT 'market_campaigns' AS source, (SELECT max(insert_date) FROM market_campaigns WHERE client = 'fernleaf') AS max_loaded_at
+  UNION ALL SELECT 'search_ads', (SELECT max(insert_date) FROM search_ads WHERE client = 'fernleaf')
+  UNION ALL SELECT 'social_ads', (SELECT max(insert_date) FROM social_ads WHERE client = 'fernleaf')
+  UNION ALL SELECT 'web_sessions', (SELECT max(insert_date) FROM web_sessions WHERE client = 'fernleaf'))
+SELECT source, max_loaded_at,
+       CASE WHEN max_loaded_at IS NULL THEN 'error'
+            WHEN max_loaded_at < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 1 DAY THEN 'warn'
+            ELSE 'pass' END AS status
+FROM m
+"""
