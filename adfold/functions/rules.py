@@ -198,6 +198,8 @@ SOURCE_ENGINES = [("dotdash", "Dotdash"), ("ttd", "TTD"), ("healthline", "Health
                   ("triplelift", "Triplelift"), ("spotify", "Spotify"), ("innovid", "Innovid"),
                   ("wunderkind", "TTD")]
 SOCIAL_WORDS = ("facebook", "pinterest", "snapchat", "fb", "tiktok")
+# case-sensitive markers of prospecting audiences in social campaign names
+PROSPECTING_MARKERS = ("Prospecting", "DABA", "lal", "LAL")
 
 
 def canonical_label(label: Column) -> Column:
@@ -236,7 +238,7 @@ def utm_tactic_raw(engine: Column, source: Column, campaign: Column) -> Column:
     """Tactic from the (raw) engine and UTM fields, before :func:`canonical_label`.
 
     In the search rules ``_`` is a literal underscore. The Facebook prospecting
-    test is a case-sensitive regular expression.
+    markers are matched case-sensitively.
     """
     c, s = F.lower(campaign), F.lower(source)
     search = F.concat(engine, F.lit(" "), first_match([
@@ -248,9 +250,9 @@ def utm_tactic_raw(engine: Column, source: Column, campaign: Column) -> Column:
         ((campaign == "Brand Terms") | c.contains("_brand"), "Search Brand"),
     ], "Search Nonbrand"))
     social = F.concat(engine, F.lit(" "), first_match([
-        (campaign.rlike("Prospecting|DABA|lal|LAL"), "Prospecting"),
+        (contains_any(campaign, PROSPECTING_MARKERS), "Prospecting"),
         (c.contains("retention"), "Retention"),
-        (c.rlike("retargeting|dpa"), "Retargeting"),
+        (contains_any(c, ("retargeting", "dpa")), "Retargeting"),
     ], "Other"))
     return first_match([
         (engine.isin("Google", "Bing"), search),

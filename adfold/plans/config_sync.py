@@ -20,9 +20,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfold.session import ensure_checkpoint_dir
 from adfold.sources import config_files as cf
-from adfold.sources.snapshots import publish, tables_root
+from adfold.sources.snapshots import materialize, publish, tables_root
 from adfold.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -189,8 +188,7 @@ def changed_records(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_config(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write a new snapshot with new and changed records applied; return it."""
-    ensure_checkpoint_dir(spark)
-    recs = cf.read_records(_files(spark, root)).checkpoint()
+    recs = materialize(cf.read_records(_files(spark, root)).drop("value"), "config_records")
     snapshot, ch = sync(recs, read_table(spark, root, "config_items"))
     log.info("config sync: %d changed records", ch.count())
     return publish(snapshot, "config_items", out_root)

@@ -177,19 +177,21 @@ FACEBOOK = Platform(
 
 # ------------------------------------------------------------- analytics
 def label_analytics_all(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Web sessions attributed to engine, tactic and channel, unattributed rows included."""
+    """Web sessions attributed to engine, tactic and channel, unattributed rows included.
+
+    All labels are built in one projection, so generated code evaluates each
+    shared piece (the lower-cased UTM fields, the engine) once per row.
+    """
     src, med, camp = F.col("source"), F.col("medium"), F.col("campaign")
     engine_raw = R.utm_engine_raw(src, med, camp, tenant)
-    tactic_raw = R.utm_tactic_raw(F.col("engine_raw"), src, camp)
+    tactic_raw = R.utm_tactic_raw(engine_raw, src, camp)
     new = F.col("usertype") == "New Visitor"
-    df = feed.select("*", engine_raw.alias("engine_raw"))
-    df = df.select("*", tactic_raw.alias("tactic_raw"))
-    return df.select(
+    return feed.select(
         "date", "connection",
-        R.canonical_label(F.col("engine_raw")).alias("engine"),
-        R.canonical_label(F.col("tactic_raw")).alias("tactic"),
-        R.brand_flag(F.col("tactic_raw")).alias("campaign_branded"),
-        R.utm_channel(F.col("tactic_raw"), src, med, camp).alias("channel"),
+        R.canonical_label(engine_raw).alias("engine"),
+        R.canonical_label(tactic_raw).alias("tactic"),
+        R.brand_flag(tactic_raw).alias("campaign_branded"),
+        R.utm_channel(tactic_raw, src, med, camp).alias("channel"),
         R.normalize_device(F.col("device"), "analytics").alias("device"),
         "campaign",
         R.product_category(_null(_S), "analytics").alias("product_category"),
@@ -207,8 +209,9 @@ def label_analytics_all(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> Dat
 
 def label_analytics(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Attributed web sessions only: traffic whose engine is ``Unknown`` (or NULL) is dropped."""
-    rows = label_analytics_all(feed, tenant)
-    return rows.where(F.col("engine") != "Unknown")
+    # the TikTok renaming never makes or removes 'Unknown', so the raw engine decides
+    attributed = R.utm_engine_raw(F.col("source"), F.col("medium"), F.col("campaign"), tenant) != "Unknown"
+    return label_analytics_all(feed.where(attributed), tenant)
 
 
 ANALYTICS = Platform(

@@ -11,8 +11,8 @@ Pipeline, for one tenant::
 The platform models, their stack and the regroup after filling are all sums and
 maxima over the same rows, so they collapse into a single aggregate: the raw
 rows are scanned once and shuffled once. The gate totals are a tiny aggregate
-of that result; it is checkpointed (cutting lineage, so a lost executor does not
-recompute the feeds) and joined back with a size-checked broadcast instead of a
+of that result; the fact is written to the shared checkpoint folder (cutting
+lineage, so a lost executor does not recompute the feeds) and joined back with a size-checked broadcast instead of a
 window, which would put each engine's rows — possibly a third of all rows — in
 one task.
 
@@ -33,8 +33,7 @@ from adfold.functions.rules import pacing_group
 from adfold.operators.aggregate import MONEY, WHOLE, aggregate_to_grain, sum_as
 from adfold.operators.joins import left_lookup
 from adfold.plans.platforms import PLATFORMS, labelled_rows
-from adfold.session import ensure_checkpoint_dir
-from adfold.sources.snapshots import publish
+from adfold.sources.snapshots import materialize, publish
 from adfold.sources.tables import FEED_TABLES, read_table
 
 # The canonical daily fact: 19 dimensions, the load date and 24 additive metrics.
@@ -167,9 +166,8 @@ def apply_gates(fact: DataFrame, cover: DataFrame) -> DataFrame:
 
 def enrich(stacked: DataFrame) -> DataFrame:
     """Regroup, checkpoint, compute the gate totals and apply the gates."""
-    ensure_checkpoint_dir(stacked.sparkSession)
-    fact = regrouped_fact(stacked).checkpoint()
-    cover = coverage(fact).checkpoint()
+    fact = materialize(regrouped_fact(stacked), "regrouped_fact")
+    cover = materialize(coverage(fact), "coverage_totals")
     return apply_gates(fact, cover)
 
 
@@ -235,8 +233,7 @@ def pacing_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_totals(spark: SparkSession, root: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    fact = regrouped_fact(stacked_rows(spark, root)).checkpoint()
+    fact = materialize(regrouped_fact(stacked_rows(spark, root)), "regrouped_fact")
     return coverage(fact)
 
 

@@ -72,3 +72,16 @@ def read_published(spark: SparkSession, name: str, root: str | None = None) -> D
     """The newest committed snapshot of table ``name``, or None if there is none."""
     snap = latest_snapshot(spark, f"{tables_root(spark, root)}/{name}")
     return spark.read.parquet(snap) if snap else None
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``DataFrame.checkpoint`` (a lost executor re-reads the
+    files instead of recomputing the inputs) but stores columns, so later readers
+    prune to the columns they use and get file statistics for planning.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{name}/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
