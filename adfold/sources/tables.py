@@ -72,10 +72,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
-    """Read a folder of parquet files of table ``name`` as a stream with its declared schema."""
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                 glob: str | None = None) -> DataFrame:
+    """Read the parquet files of table ``name`` in ``folder`` as a stream, with its declared schema.
+
+    ``glob`` restricts the files (e.g. ``web_sessions*.parquet`` when several
+    tables share a folder); files are taken oldest first.
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(folder)
