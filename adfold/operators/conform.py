@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfold.config import Tenant
 from adfold.functions.dates import closed_days
@@ -61,6 +62,21 @@ class FeedSpec:
     date_col: str = "report_date"
     closed: bool = True
     filters: Callable[[Tenant], Column] | None = field(default=None)
+    # raw text columns used only by ``filters``
+    filter_cols: tuple[str, ...] = ()
+
+    def raw_schema(self) -> T.StructType:
+        """Schema of the raw feed as delivered: text, whole numbers as ``bigint``,
+        money as ``double``, the load time as a timestamp, plus ``client``."""
+        kinds = {"text": T.StringType(), "date": T.DateType(), "load": T.TimestampNTZType(),
+                 "int": T.LongType(), "money": T.DoubleType()}
+        fields = {"client": T.StringType()}
+        for c in self.columns:
+            if c.kind != "const":
+                fields[c.src if c.src is not None else c.alias] = kinds[c.kind]
+        for c in self.filter_cols:
+            fields.setdefault(c, T.StringType())
+        return T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
 
     @property
     def source_name(self) -> str:

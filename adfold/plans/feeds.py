@@ -1,8 +1,11 @@
-"""Specs of the conformed feeds read from the warehouse tables.
+"""Specs of the conformed feeds.
 
 Two feeds share the marketplace campaign report (sponsored/DSP channels, and
 grocery delivery); search ads, social ads and web-analytics sessions each have
-their own table.
+their own table. The remaining specs cover the other connectors a tenant may
+deliver (SMS, sponsored content, email, paid-search detail reports, retailer
+reports, ad server, audio, organic social, short video, native and demand-side
+platforms); each spec also defines the raw schema its table is read with.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.operators.conform import Col, FeedSpec, conform_feed
-from adfold.sources.tables import read_table
+from adfold.sources.tables import RAW_SCHEMAS, table_path
 
 _MARKET_METRICS = (
     Col("insert_date", kind="load"),
@@ -69,7 +72,117 @@ GA_SESSIONS = FeedSpec(
              Col("revenue_ga", "transactionrevenue", "money")),
 )
 
-FEEDS = {s.name: s for s in (AMAZON_CAMPAIGNS, INSTACART_CAMPAIGNS, BING_ADS, FACEBOOK_ADS, GA_SESSIONS)}
+
+# ----------------------------------------------- feeds outside the warehouse tables
+def _spec(name, table, cols, closed=True, date_col="report_date", filters=None, filter_cols=()):
+    return FeedSpec(name=name, table=table, columns=tuple(cols), closed=closed, date_col=date_col,
+                    filters=filters, filter_cols=filter_cols)
+
+
+def _c(alias, src=None, kind="text"):
+    return Col(alias, src, kind)
+
+
+_LOAD = _c("insert_date", kind="load")
+_DAY = _c("report_date", kind="date")
+
+ATTENTIVE_SMS = _spec("attentive_sms", "attentive__sms", [
+    _c("day", kind="date"), _c("message_name"), _c("_dw_connection", "v_attentive_sms", "const"), _LOAD,
+    _c("delivered", kind="int"), _c("clicks", kind="int"), _c("conversions", kind="int"),
+    _c("revenue", kind="money")], closed=False, date_col="day")
+DOTDASH_BRAND = _spec("dotdash_brand", "custom__brand_pageviews", [
+    _DAY, _c("campaign", "custom_content"), _c("_dw_connection", "v_dotdash_brand", "const"), _LOAD,
+    _c("pageviews", "pageviews_custom_brand_review", "int"),
+    _c("spend_custom_brand_review", kind="money"), _c("spend_personalized_prepared_quiz", kind="money"),
+    _c("spend_road_trip_essentials", kind="money")], closed=False)
+DOTDASH_CAMPAIGN = _spec("dotdash_campaign", "first_aid__campaign", [
+    _DAY, _c("campaign", "order"), _c("ad", "creative"), _c("_dw_connection", "v_dotdash_campaign", "const"),
+    _LOAD, _c("impressions", "ad_server_impressions", "int"), _c("clicks", "ad_server_clicks", "int"),
+    _c("revenue_platform", "ad_server_revenue", "money")], closed=False)
+# the conversion report holds every pixel event; only purchases count
+FACEBOOK_PURCHASE_EVENT = "offsite_conversion.fb_pixel_purchase"
+FACEBOOK_CONVERSIONS = _spec("facebook_conversions", "facebook__ad_standard_conversion", [
+    _DAY, _c("campaign"), _c("ad_set"), _c("ad"), _c("_dw_connection", "v_facebook_conversions", "const"),
+    _LOAD, _c("conversions", kind="money"), _c("conversion_value", kind="money")],
+    filters=lambda t: F.col("conversion_name") == FACEBOOK_PURCHASE_EVENT, filter_cols=("conversion_name",))
+FACEBOOK_REGIONS = _spec("facebook_regions", "facebook__ad_region", [
+    _DAY, _c("campaign"), _c("ad_set"), _c("ad"), _c("region"),
+    _c("_dw_connection", "v_facebook_regions", "const"), _LOAD])
+GA_ECOMMERCE = _spec("ga_ecommerce", "ga__ecommerce", [
+    _c("date", "report_date", "date"), _c("campaign"), _c("productname"), _c("device", "devicecategory"),
+    _c("medium"), _c("source"), _c("connection", "Google Analytics Product", "const"),
+    _c("_dw_connection", "v_ga_ecommerce", "const"), _LOAD, _c("uniquepurchases", kind="int"),
+    _c("itemrevenue", kind="money"), _c("itemquantity", kind="money")])
+GOOGLE_AD_GROUPS = _spec("google_ad_groups", "google_ads__ad_group", [
+    _DAY, _c("campaign"), _c("campaign_id"), _c("ad_group"), _c("device"),
+    _c("_dw_connection", "v_google_ad_groups", "const"), _LOAD, _c("impressions", kind="int"),
+    _c("clicks", kind="int"), _c("search_impression_share", kind="money"), _c("cost", kind="money"),
+    _c("conversions", kind="money"), _c("conversion_value", kind="money")])
+GOOGLE_CAMPAIGNS = _spec("google_campaigns", "google_ads__campaign", [
+    _DAY, _c("device"), _c("campaign"), _c("campaign_id"), _c("campaign_type"),
+    _c("_dw_connection", "v_google_campaigns", "const"), _LOAD, _c("impressions", kind="int"),
+    _c("clicks", kind="int"), _c("cost", kind="money"), _c("conversion_value", kind="money"),
+    _c("conversions", kind="money")],
+    filters=lambda t: (F.lower(F.col("campaign")).contains("pmax")
+                       | (F.lower(F.col("campaign_type")) != "shopping")))
+GOOGLE_PRODUCTS = _spec("google_products", "google_ads__product", [
+    _DAY, _c("campaign", "campaign_name"), _c("ad_group", "ad_group_name"), _c("device"), _c("product_title"),
+    _c("_dw_connection", "v_google_products", "const"), _LOAD, _c("impressions", kind="int"),
+    _c("clicks", kind="int"), _c("cost", kind="money")])
+GOOGLE_PRODUCT_CONVERSIONS = _spec("google_product_conversions", "google_ads__product_conversion", [
+    _DAY, _c("campaign"), _c("ad_group"), _c("device"), _c("product_title"),
+    _c("_dw_connection", "v_google_product_conversions", "const"), _LOAD,
+    _c("conversions", kind="money"), _c("conversion_value", kind="money")])
+KLAVIYO_EMAIL = _spec("klaviyo_email", "klaviyo__email", [
+    _c("date", "campaign_date", "date"), _c("campaign_name"), _c("_dw_connection", "v_klaviyo_email", "const"),
+    _c("deliveries", kind="int"), _c("clicks", kind="int"), _c("conversions", kind="int"),
+    _c("bounces", kind="int")], closed=False, date_col="campaign_date")
+TARGET_CAMPAIGNS = _spec("target_campaigns", "target__campaign", [
+    _DAY, _c("campaign"), _c("_dw_connection", "v_target_campaigns", "const"), _LOAD,
+    _c("impressions", kind="int"), _c("clicks", kind="int"), _c("units", kind="int"), _c("spend", kind="money"),
+    _c("sales", kind="money")])
+SIZMEK_DAILY = _spec("sizmek_daily", "sizmek__reporting_daily", [
+    _DAY, _c("ad", "ad_name"), _c("ad_creative", "placement_name"), _c("site_name"), _c("campaign_name"),
+    _c("_dw_connection", "v_sizmek_daily", "const"), _LOAD, _c("impressions_net", kind="money"),
+    _c("clicks_net", kind="money")])
+SPOTIFY_DAILY = _spec("spotify_daily", "spotify__dai_span", [
+    _DAY, _c("campaign"), _c("ad_group", "line_item"), _c("ad_creative", "creative"),
+    _c("_dw_connection", "v_spotify_daily", "const"), _LOAD, _c("impressions", "ad_server_impressions", "int"),
+    _c("clicks", "ad_server_clicks", "int"), _c("spend", kind="money")])
+SPROUT_DAILY = _spec("sprout_daily", "sprout__daily", [
+    _DAY, _c("profile"), _c("_dw_connection", "v_sprout_daily", "const"), _LOAD,
+    _c("impressions", kind="int"), _c("post_link_clicks", kind="int"), _c("other_post_clicks", kind="int"),
+    _c("video_views", kind="int"), _c("engagements", kind="int"), _c("comments", kind="int")])
+_TIKTOK_KEYS = [_DAY, _c("campaign_name"), _c("ad_group_name"), _c("ad_name"), _c("ad_creative", "ad_text")]
+TIKTOK_ADS = _spec("tiktok_ads", "tiktok__ad", _TIKTOK_KEYS + [
+    _c("_dw_connection", "v_tiktok_ads", "const"), _LOAD, _c("video_views", kind="int"),
+    _c("impression", kind="int"), _c("click", kind="int"), _c("cost", kind="money")])
+TIKTOK_CONVERSIONS = _spec("tiktok_conversions", "tiktok__ad_conversion", _TIKTOK_KEYS + [
+    _c("conversion_name"), _c("_dw_connection", "v_tiktok_conversions", "const"), _LOAD,
+    _c("conversions", kind="int"), _c("conversion_value", kind="money")])
+TIKTOK_REGIONS = _spec("tiktok_regions", "tiktok__ad_region", _TIKTOK_KEYS + [
+    _c("region"), _c("_dw_connection", "v_tiktok_regions", "const"), _LOAD])
+TRIPLELIFT_REPORTING = _spec("triplelift_reporting", "triplelift__reporting", [
+    _DAY, _c("publisher"), _c("_dw_connection", "v_triplelift_reporting", "const"), _LOAD,
+    _c("views", kind="int")], closed=False)
+TRADE_DESK_REPORTS = _spec("trade_desk_reports", "ttd__reports", [
+    _DAY, _c("campaign"), _c("ad_group"), _c("creative"), _c("_dw_connection", "v_trade_desk_reports", "const"),
+    _LOAD, _c("partner_cost_adv_currency", kind="money"), _c("advertiser_cost_adv_currency", kind="money")],
+    closed=False)
+WALMART_PRODUCTS = _spec("walmart_products", "bigquery__product", [
+    _DAY, _c("campaign_name"), _c("adgroup_name"), _c("product_title"),
+    _c("_dw_connection", "v_walmart_products", "const"), _LOAD, _c("impressions", kind="int"),
+    _c("clicks", kind="int"), _c("attributedunitsordered14d", kind="int"), _c("cost", kind="money"),
+    _c("attributedsales14d", kind="money")],
+    filters=lambda t: (F.col("brand_name") == t.brand) & (F.col("channel_type") == "walmart_seller"),
+    filter_cols=("brand_name", "channel_type"))
+
+FEEDS = {s.name: s for s in (
+    AMAZON_CAMPAIGNS, INSTACART_CAMPAIGNS, BING_ADS, FACEBOOK_ADS, GA_SESSIONS, ATTENTIVE_SMS, DOTDASH_BRAND,
+    DOTDASH_CAMPAIGN, FACEBOOK_CONVERSIONS, FACEBOOK_REGIONS, GA_ECOMMERCE, GOOGLE_AD_GROUPS, GOOGLE_CAMPAIGNS,
+    GOOGLE_PRODUCTS, GOOGLE_PRODUCT_CONVERSIONS, KLAVIYO_EMAIL, TARGET_CAMPAIGNS, SIZMEK_DAILY, SPOTIFY_DAILY,
+    SPROUT_DAILY, TIKTOK_ADS, TIKTOK_CONVERSIONS, TIKTOK_REGIONS, TRIPLELIFT_REPORTING, TRADE_DESK_REPORTS,
+    WALMART_PRODUCTS)}
 
 
 def conformed(raw: DataFrame, name: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
@@ -77,9 +190,16 @@ def conformed(raw: DataFrame, name: str, tenant: Tenant = DEFAULT_TENANT) -> Dat
     return conform_feed(raw, FEEDS[name], tenant)
 
 
+def raw_schema(name: str):
+    """Declared schema of feed ``name``'s raw table."""
+    spec = FEEDS[name]
+    return RAW_SCHEMAS.get(spec.table) or spec.raw_schema()
+
+
 def read_feed(spark: SparkSession, root: str, name: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     spec = FEEDS[name]
-    return conform_feed(read_table(spark, root, spec.table), spec, tenant)
+    raw = spark.read.schema(raw_schema(name)).parquet(table_path(root, spec.table))
+    return conform_feed(raw, spec, tenant)
 
 
 def feed_amazon_campaigns(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adfold.config import DEFAULT_TENANT
 from adfold.functions import rules as R
-from adfold.plans.platforms import PLATFORMS, label_analytics_all
+from adfold.plans.platforms import PLATFORMS, label_analytics_all, present_feeds
 from adfold.plans.feeds import read_feed
 from adfold.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def brand_flag(spark: SparkSession, root: str) -> DataFrame:
     tactics = []
     for name in ("amazon", "bing", "facebook"):
         p = PLATFORMS[name]
-        tactics.append(p.label(read_feed(spark, root, p.feed), DEFAULT_TENANT).select("tactic"))
+        tactics.append(p.label(present_feeds(spark, root, p), DEFAULT_TENANT).select("tactic"))
     tactics.append(label_analytics_all(read_feed(spark, root, "ga_sessions")).select("tactic"))
     t = tactics[0]
     for x in tactics[1:]:

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.functions import rules as R
 from adfold.operators.aggregate import MONEY, WHOLE, aggregate_to_grain
-from adfold.plans.feeds import read_feed
+from adfold.plans.feeds import FEEDS, read_feed
+from adfold.sources.tables import table_exists
 
 _S = "string"
 
@@ -34,16 +35,43 @@ def _null(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 
 
+def _opt(df: DataFrame, name: str, dtype: str = _S) -> Column:
+    """Column ``name`` of ``df``, or NULL when this input does not carry it."""
+    return F.col(name) if name in df.columns else _null(dtype)
+
+
 @dataclass(frozen=True)
 class Platform:
+    """A platform model: its feeds, its row-level labelling and its grain.
+
+    ``label`` receives the conformed feeds that are present (feed name ->
+    DataFrame; at least one) and returns the labelled rows.
+    """
+
     name: str
-    feed: str
-    label: Callable[[DataFrame, Tenant], DataFrame]
+    feeds: tuple[str, ...]
+    label: Callable[[dict[str, DataFrame], Tenant], DataFrame]
     grain: tuple[str, ...]
     metrics: dict[str, str]
     columns: tuple[str, ...]
 
 
+def single(feed: str, fn: Callable[[DataFrame, Tenant], DataFrame]):
+    """Label function of a one-feed platform."""
+    return lambda feeds, tenant: fn(feeds[feed], tenant)
+
+
+def stacked(fn: Callable[[DataFrame, Tenant], DataFrame]):
+    """Label function that stacks the present feeds by column name (missing columns NULL)."""
+    def label(feeds: dict[str, DataFrame], tenant: Tenant) -> DataFrame:
+        parts = list(feeds.values())
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p, allowMissingColumns=True)
+        return fn(out, tenant)
+    return label
+
+
 # ---------------------------------------------------------------- amazon
 _MARKET_METRICS = {
     "pageviews": WHOLE, "conversions_platform": WHOLE, "conversions_ga": WHOLE,
@@ -83,7 +111,7 @@ def label_amazon(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
 
 
 AMAZON = Platform(
-    "amazon", "amazon_campaigns", label_amazon,
+    "amazon", ("amazon_campaigns",), single("amazon_campaigns", label_amazon),
     grain=("date", "campaign", "targetingtype", "product", "product_category", "campaign_branded",
            "tactic", "engine", "channel", "connection", "_dw_connection"),
     metrics={**_MARKET_METRICS, "conv_ntb": WHOLE, "rev_ntb": MONEY},
@@ -107,7 +135,7 @@ def label_instacart(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFra
 
 
 INSTACART = Platform(
-    "instacart", "instacart_campaigns", label_instacart,
+    "instacart", ("instacart_campaigns",), single("instacart_campaigns", label_instacart),
     grain=("date", "campaign", "product", "product_category", "tactic", "engine", "channel",
            "connection", "_dw_connection"),
     metrics=_MARKET_METRICS,
@@ -135,7 +163,7 @@ def label_bing(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
 
 
 BING = Platform(
-    "bing", "bing_ads", label_bing,
+    "bing", ("bing_ads",), single("bing_ads", label_bing),
     grain=("date", "channel", "engine", "connection", "campaign", "_dw_connection", "campaign_branded",
            "ad_group", "ad_creative", "device", "product", "tactic", "product_category"),
     metrics={"impressions": WHOLE, "clicks": WHOLE, "spend": MONEY, "conversions_platform": WHOLE,
@@ -148,23 +176,27 @@ BING = Platform(
 
 # -------------------------------------------------------------- facebook
 def label_facebook(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Social ads. Conversion and region feeds are optional inputs of this model;
-    without them ``state`` and the conversion metrics are NULL."""
+    """Social ads, stacked with the purchase-conversion and region feeds when present.
+
+    Without those feeds ``state`` and the conversion metrics are NULL.
+    """
     tactic = R.social_tactic(F.col("campaign"))
     return feed.select(
         F.col("report_date").alias("date"), "campaign", F.col("ad_set").alias("ad_group"), "ad",
-        F.col("ad").alias("ad_creative"), _null(_S).alias("state"), "_dw_connection",
-        R.normalize_device(F.col("device_platform"), "facebook").alias("device"),
+        F.col("ad").alias("ad_creative"), _opt(feed, "region").alias("state"), "_dw_connection",
+        R.normalize_device(_opt(feed, "device_platform"), "facebook").alias("device"),
         F.lit("v_facebook_ads").alias("connection"), F.lit("Facebook").alias("engine"),
         R.product_category(F.col("ad"), "facebook").alias("product_category"),
         F.lit("Social").alias("channel"), tactic.alias("tactic"),
         R.brand_flag(tactic).alias("campaign_branded"),
-        "insert_date", "impressions", "clicks", F.col("cost").alias("spend"),
-        _null(MONEY).alias("revenue_platform"), _null(MONEY).alias("conversions_platform"))
+        "insert_date", _opt(feed, "impressions", "int").alias("impressions"),
+        _opt(feed, "clicks", "int").alias("clicks"), _opt(feed, "cost", MONEY).alias("spend"),
+        _opt(feed, "conversion_value", MONEY).alias("revenue_platform"),
+        _opt(feed, "conversions", MONEY).alias("conversions_platform"))
 
 
 FACEBOOK = Platform(
-    "facebook", "facebook_ads", label_facebook,
+    "facebook", ("facebook_ads", "facebook_conversions", "facebook_regions"), stacked(label_facebook),
     grain=("date", "campaign", "ad_group", "ad", "ad_creative", "state", "_dw_connection", "device",
            "connection", "engine", "product_category", "channel", "tactic", "campaign_branded"),
     metrics={"impressions": WHOLE, "clicks": WHOLE, "spend": MONEY, "revenue_platform": MONEY,
@@ -177,7 +209,8 @@ FACEBOOK = Platform(
 
 # ------------------------------------------------------------- analytics
 def label_analytics_all(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
-    """Web sessions attributed to engine, tactic and channel, unattributed rows included.
+    """Web sessions (and e-commerce product rows, when that feed is present)
+    attributed to engine, tactic and channel, unattributed rows included.
 
     All labels are built in one projection, so generated code evaluates each
     shared piece (the lower-cased UTM fields, the engine) once per row.
@@ -185,7 +218,8 @@ def label_analytics_all(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> Dat
     src, med, camp = F.col("source"), F.col("medium"), F.col("campaign")
     engine_raw = R.utm_engine_raw(src, med, camp, tenant)
     tactic_raw = R.utm_tactic_raw(engine_raw, src, camp)
-    new = F.col("usertype") == "New Visitor"
+    new = _opt(feed, "usertype") == "New Visitor"
+    product = _opt(feed, "productname")
     return feed.select(
         "date", "connection",
         R.canonical_label(engine_raw).alias("engine"),
@@ -194,17 +228,19 @@ def label_analytics_all(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> Dat
         R.utm_channel(tactic_raw, src, med, camp).alias("channel"),
         R.normalize_device(F.col("device"), "analytics").alias("device"),
         "campaign",
-        R.product_category(_null(_S), "analytics").alias("product_category"),
-        _null(_S).alias("product"),
-        F.col("adgroup").alias("ad_group"), camp.alias("utm_campaign"), med.alias("utm_medium"),
-        src.alias("utm_source"), F.col("adcontent").alias("utm_content"), "_dw_connection",
+        R.product_category(product, "analytics").alias("product_category"),
+        product.alias("product"),
+        _opt(feed, "adgroup").alias("ad_group"), camp.alias("utm_campaign"), med.alias("utm_medium"),
+        src.alias("utm_source"), _opt(feed, "adcontent").alias("utm_content"), "_dw_connection",
         "insert_date",
-        F.when(new, F.col("conversions_ga")).alias("conversions_ntb"),
-        F.when(new, F.col("revenue_ga")).alias("revenue_ntb"),
-        F.when(new, F.col("sessions")).alias("new_user_sessions"),
-        "sessions", "bounces", "pageviews", "conversions_ga", "revenue_ga",
-        _null(WHOLE).alias("unique_purchases"), _null(MONEY).alias("product_revenue"),
-        _null(MONEY).alias("item_quantity"))
+        F.when(new, _opt(feed, "conversions_ga", "int")).alias("conversions_ntb"),
+        F.when(new, _opt(feed, "revenue_ga", MONEY)).alias("revenue_ntb"),
+        F.when(new, _opt(feed, "sessions", "int")).alias("new_user_sessions"),
+        *[_opt(feed, c, "int").alias(c) for c in ("sessions", "bounces", "pageviews", "conversions_ga")],
+        _opt(feed, "revenue_ga", MONEY).alias("revenue_ga"),
+        _opt(feed, "uniquepurchases", WHOLE).alias("unique_purchases"),
+        _opt(feed, "itemrevenue", MONEY).alias("product_revenue"),
+        _opt(feed, "itemquantity", MONEY).alias("item_quantity"))
 
 
 def label_analytics(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
@@ -215,7 +251,7 @@ def label_analytics(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFra
 
 
 ANALYTICS = Platform(
-    "analytics", "ga_sessions", label_analytics,
+    "analytics", ("ga_sessions", "ga_ecommerce"), stacked(label_analytics),
     grain=("date", "connection", "engine", "tactic", "campaign_branded", "channel", "device", "campaign",
            "product_category", "product", "ad_group", "utm_campaign", "utm_medium", "utm_source",
            "utm_content", "_dw_connection"),
@@ -230,7 +266,7 @@ ANALYTICS = Platform(
              "unique_purchases", "product_revenue", "item_quantity"),
 )
 
-# Platforms whose feeds exist in the warehouse tables, in stacking order.
+# Platforms of the feeds in the warehouse tables, in stacking order.
 PLATFORMS = {p.name: p for p in (AMAZON, INSTACART, BING, FACEBOOK, ANALYTICS)}
 
 
@@ -239,9 +275,20 @@ def stage(labelled: DataFrame, platform: Platform) -> DataFrame:
     return aggregate_to_grain(labelled, platform.grain, platform.metrics).select(*platform.columns)
 
 
+def present_feeds(spark: SparkSession, root: str, platform: Platform, tenant: Tenant = DEFAULT_TENANT
+                  ) -> dict[str, DataFrame]:
+    """The platform's conformed feeds whose raw tables exist under ``root``."""
+    return {f: read_feed(spark, root, f, tenant) for f in platform.feeds
+            if table_exists(spark, root, FEEDS[f].table)}
+
+
+def labelled(platform: Platform, feeds: dict[str, DataFrame], tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    return platform.label(feeds, tenant)
+
+
 def labelled_rows(spark: SparkSession, root: str, name: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     p = PLATFORMS[name]
-    return p.label(read_feed(spark, root, p.feed, tenant), tenant)
+    return p.label(present_feeds(spark, root, p, tenant), tenant)
 
 
 def stage_job(spark: SparkSession, root: str, name: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:

@@ -32,7 +32,8 @@ from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.functions.rules import pacing_group
 from adfold.operators.aggregate import MONEY, WHOLE, aggregate_to_grain, sum_as
 from adfold.operators.joins import left_lookup
-from adfold.plans.platforms import PLATFORMS, labelled_rows
+from adfold.plans.feeds import FEEDS, conformed
+from adfold.plans.platforms import PLATFORMS, present_feeds
 from adfold.sources.snapshots import materialize, publish
 from adfold.sources.tables import FEED_TABLES, read_table
 
@@ -80,26 +81,34 @@ def to_fact_shape(rows: DataFrame) -> DataFrame:
 def stacked_rows(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT,
                  platforms: tuple[str, ...] | None = None,
                  sources: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Labelled rows of every platform, stacked by column name (no shuffle).
+    """Labelled rows of every platform with a feed present, stacked by column name (no shuffle).
 
-    ``sources`` optionally replaces raw tables (by table name), e.g. a version of
-    the feeds loaded before a cut-off.
+    ``sources`` optionally replaces the raw tables under ``root`` (table name ->
+    DataFrame), e.g. a version of the feeds loaded before a cut-off.
     """
-    from adfold.plans.feeds import FEEDS, conformed
+    registry = all_platforms_registry()
     parts = []
-    for name in platforms or tuple(PLATFORMS):
-        p = PLATFORMS[name]
+    for name in platforms or tuple(registry):
+        p = registry[name]
         if sources is not None:
-            feed = conformed(sources[FEEDS[p.feed].table], p.feed, tenant)
-            parts.append(to_fact_shape(p.label(feed, tenant)))
+            feeds = {f: conformed(sources[FEEDS[f].table], f, tenant) for f in p.feeds
+                     if FEEDS[f].table in sources}
         else:
-            parts.append(to_fact_shape(labelled_rows(spark, root, name, tenant)))
+            feeds = present_feeds(spark, root, p, tenant)
+        if feeds:
+            parts.append(to_fact_shape(p.label(feeds, tenant)))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
+def all_platforms_registry() -> dict:
+    """Every platform model, warehouse feeds first, then the other connectors."""
+    from adfold.plans.partners import PARTNER_PLATFORMS
+    return {**PLATFORMS, **PARTNER_PLATFORMS}
+
+
 def canonical_fact(stacked: DataFrame) -> DataFrame:
     """One row per distinct 19-dimension combination, metrics summed, latest load date."""
     return aggregate_to_grain(stacked, FACT_DIMS, FACT_METRICS).select(*FACT_COLUMNS)

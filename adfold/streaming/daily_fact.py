@@ -23,18 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.operators.aggregate import aggregate_to_grain
 from adfold.plans.feeds import FEEDS, conformed
-from adfold.plans.platforms import PLATFORMS
-from adfold.plans.report import FACT_COLUMNS, FACT_DIMS, FACT_METRICS, to_fact_shape
+from adfold.plans.report import FACT_COLUMNS, FACT_DIMS, FACT_METRICS, all_platforms_registry, to_fact_shape
 from adfold.sources.tables import FEED_TABLES, stream_table
 
 
 def labelled_stream(streams: dict[str, DataFrame], tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Fact-shaped labelled rows of every platform whose raw table is among ``streams``."""
     parts = []
-    for p in PLATFORMS.values():
-        table = FEEDS[p.feed].table
-        if table in streams:
-            parts.append(to_fact_shape(p.label(conformed(streams[table], p.feed, tenant), tenant)))
+    for p in all_platforms_registry().values():
+        feeds = {f: conformed(streams[FEEDS[f].table], f, tenant) for f in p.feeds if FEEDS[f].table in streams}
+        if feeds:
+            parts.append(to_fact_shape(p.label(feeds, tenant)))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
