@@ -464,3 +464,18 @@ def programmatic_rollup(spark: SparkSession, root: str, tenant: Tenant = DEFAULT
     for p in parts[1:]:
         u = u.unionByName(p)
     return aggregate_to_grain(u, PROGRAMMATIC_DIMS, PROGRAMMATIC_METRICS)
+
+
+def eligible_impressions_by_campaign(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT
+                                     ) -> DataFrame:
+    """Impression-share inputs per day and campaign, with the share they imply.
+
+    ``impression_share`` = impressions with a share ÷ eligible impressions, the
+    share recomputed at this coarser grain from the two additive sums.
+    """
+    s = google_search_stage(spark, root, tenant).groupBy("date", "campaign", "campaign_id").agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("eligible_impressions").cast(MONEY).alias("eligible_impressions"),
+        F.sum("impressions_for_calc_use_only").cast(MONEY).alias("impressions_for_calc_use_only"))
+    share = F.col("impressions_for_calc_use_only") / F.nullif(F.col("eligible_impressions"), F.lit(0))
+    return s.withColumn("impression_share", share.cast("double"))
