@@ -36,20 +36,14 @@ class Col:
     src: str | None = None
     kind: str = "text"
 
-    def expr(self) -> Column:
+    def sql(self) -> str:
+        """The column as a SQL expression (the projection is sent to Spark in one call)."""
         src = self.src if self.src is not None else self.alias
         if self.kind == "const":
-            return F.lit(src).cast("string").alias(self.alias)
-        c = F.col(src)
-        if self.kind == "int":
-            c = c.cast(INT)
-        elif self.kind == "money":
-            c = c.cast(MONEY)
-        elif self.kind in ("date", "load"):
-            c = c.cast("date")
-        else:
-            c = c.cast("string")
-        return c.alias(self.alias)
+            value = src.replace("'", "\\'")
+            return f"CAST('{value}' AS string) AS `{self.alias}`"
+        target = {"int": INT, "money": MONEY, "date": "date", "load": "date"}.get(self.kind, "string")
+        return f"CAST(`{src}` AS {target}) AS `{self.alias}`"
 
 
 @dataclass(frozen=True)
@@ -99,4 +93,4 @@ def conform_feed(raw: DataFrame, spec: FeedSpec, tenant: Tenant) -> DataFrame:
         cond = cond & F.col(spec.date_col).isNotNull()
     if spec.filters is not None:
         cond = cond & spec.filters(tenant)
-    return raw.where(cond).select(*[c.expr() for c in spec.columns])
+    return raw.where(cond).selectExpr(*[c.sql() for c in spec.columns])

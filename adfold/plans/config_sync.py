@@ -136,7 +136,8 @@ def actions(changes: DataFrame, items: DataFrame) -> DataFrame:
     dependents = changed_services.join(children, F.col("_svc") == F.col("_service"), "inner").select(
         "table_name", "item_key", F.lit("update_connector").alias("action"), "target")
 
-    return sheets.unionByName(objects).unionByName(conns).unionByName(dependents)
+    # two changed versions of one key ask for the same action once
+    return sheets.unionByName(objects).unionByName(conns).unionByName(dependents).distinct()
 
 
 # --------------------------------------------------------------------- jobs

@@ -26,7 +26,7 @@ from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.functions import rules as R
 from adfold.operators.aggregate import MONEY, WHOLE, aggregate_to_grain
 from adfold.plans.feeds import FEEDS, read_feed
-from adfold.sources.tables import table_exists
+from adfold.sources.tables import tables_in
 
 _S = "string"
 
@@ -278,8 +278,8 @@ def stage(labelled: DataFrame, platform: Platform) -> DataFrame:
 def present_feeds(spark: SparkSession, root: str, platform: Platform, tenant: Tenant = DEFAULT_TENANT
                   ) -> dict[str, DataFrame]:
     """The platform's conformed feeds whose raw tables exist under ``root``."""
-    return {f: read_feed(spark, root, f, tenant) for f in platform.feeds
-            if table_exists(spark, root, FEEDS[f].table)}
+    present = tables_in(spark, root)
+    return {f: read_feed(spark, root, f, tenant) for f in platform.feeds if FEEDS[f].table in present}
 
 
 def labelled(platform: Platform, feeds: dict[str, DataFrame], tenant: Tenant = DEFAULT_TENANT) -> DataFrame:

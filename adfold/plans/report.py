@@ -64,18 +64,21 @@ REPORT_PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 6, 30))
 
 # ------------------------------------------------------------------ stacking
 def to_fact_shape(rows: DataFrame) -> DataFrame:
-    """Project labelled rows onto the fact's columns; a column a platform lacks is NULL."""
+    """Project labelled rows onto the fact's columns; a column a platform lacks is NULL.
+
+    Whole numbers stay integral until summed; decimals carry their scale. Built
+    as SQL expressions so the whole projection is one call into the JVM.
+    """
     have = set(rows.columns)
-    cols: list[Column] = []
+    exprs = []
     for d in FACT_DIMS:
         t = "date" if d == "date" else "string"
-        cols.append((F.col(d) if d in have else F.lit(None)).cast(t).alias(d))
-    cols.append(F.col("insert_date").cast("date").alias("insert_date"))
+        exprs.append(f"CAST({d if d in have else 'NULL'} AS {t}) AS {d}")
+    exprs.append("CAST(insert_date AS date) AS insert_date")
     for m, t in FACT_METRICS.items():
-        # whole numbers stay integral until summed; decimals carry their scale
         src_t = "bigint" if t == WHOLE else MONEY
-        cols.append((F.col(m) if m in have else F.lit(None)).cast(src_t).alias(m))
-    return rows.select(*cols)
+        exprs.append(f"CAST({m if m in have else 'NULL'} AS {src_t}) AS {m}")
+    return rows.selectExpr(*exprs)
 
 
 def stacked_rows(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT,

@@ -67,6 +67,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def tables_in(spark: SparkSession, root: str) -> set[str]:
+    """Names of the ``<name>.parquet`` tables directly under ``root`` (one listing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return set()
+    names = (st.getPath().getName() for st in fs.listStatus(path))
+    return {n[: -len(".parquet")] for n in names if n.endswith(".parquet")}
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """Whether ``<root>/<name>.parquet`` exists (a file or a folder of files)."""
     jvm = spark.sparkContext._jvm
