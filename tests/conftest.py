@@ -24,3 +24,9 @@ def spark(tmp_path_factory):
         # tests run on one machine, so a local checkpoint folder is what the cluster setting names
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_set(request, data_dir):
+    """A normal table set and the one with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir, request.param)

@@ -26,9 +26,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", list(JOBS))
-def test_matches_layered_sql(spark, sf, name):
-    assert_same(JOBS[name](spark, sf), report.REPORT_SQL[name], sf)
+def test_matches_layered_sql(spark, table_set, name):
+    assert_same(JOBS[name](spark, table_set), report.REPORT_SQL[name], table_set)
 
 
-def test_source_freshness_matches_sql(spark, sf):
-    assert_same(report.source_freshness(spark, sf), report.SOURCE_FRESHNESS_SQL, sf)
+def test_source_freshness_matches_sql(spark, table_set):
+    assert_same(report.source_freshness(spark, table_set), report.SOURCE_FRESHNESS_SQL, table_set)
