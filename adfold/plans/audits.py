@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfold.functions.dates import wall_clock
 from adfold.operators import audit
 from adfold.plans.feeds import read_feed
 from adfold.plans.report import build_report
@@ -26,7 +27,7 @@ REPORT_METRICS = ("spend", "impressions", "sessions")
 
 
 def _loaded_before(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return df.where(F.col("insert_date") < F.lit(cutoff).cast("timestamp_ntz"))
+    return df.where(F.col("insert_date") < wall_clock(cutoff))
 
 
 def session_pair(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOFF):

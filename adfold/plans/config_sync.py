@@ -20,6 +20,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfold.functions.dates import wall_clock
 from adfold.sources import config_files as cf
 from adfold.sources.snapshots import materialize, publish, tables_root
 from adfold.sources.tables import read_table
@@ -174,7 +175,7 @@ def publish_changed(spark: SparkSession, root: str, since: dt.datetime = PUBLISH
                     out_root: str | None = None) -> DataFrame:
     """Publish files committed since ``since`` under ``v_internal_<table>/<file name>``."""
     files = _files(spark, root).where(
-        (F.col("committed_at") >= F.lit(since).cast("timestamp_ntz")) & F.col("path").contains("script/input"))
+        (F.col("committed_at") >= wall_clock(since)) & F.col("path").contains("script/input"))
     key = F.concat(F.lit("v_internal_"), F.split_part(F.col("path"), F.lit("/"), F.lit(3)), F.lit("/"),
                    F.element_at(F.split(F.col("path"), "/"), -1))
     rows = cf.ndjson_rows(files, key).withColumnRenamed("key", "object_key")

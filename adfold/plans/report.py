@@ -28,6 +28,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfold.functions.dates import wall_clock
 from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.functions.rules import pacing_group
 from adfold.operators.aggregate import MONEY, WHOLE, aggregate_to_grain, sum_as
@@ -257,7 +258,7 @@ def freshness(tables: dict[str, DataFrame], tenant: Tenant, as_of: dt.datetime,
     One global aggregate per source, so a source without tenant rows still gives
     a row (with status ``error``). Load times after ``as_of`` count as fresh.
     """
-    limit = F.lit(as_of - warn_after).cast("timestamp_ntz")
+    limit = wall_clock(as_of - warn_after)
     parts = []
     for name, df in tables.items():
         parts.append(df.where(F.col("client") == tenant.client)

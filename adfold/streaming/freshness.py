@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from adfold.functions.dates import wall_clock
 from pyspark.sql.streaming import StreamingQuery
 
 from adfold.config import DEFAULT_TENANT, Tenant
@@ -50,7 +52,7 @@ def status(spark: SparkSession, out_dir: str, sources: tuple[str, ...], as_of: d
         latest = spark.createDataFrame([], "source string, max_loaded_at timestamp_ntz")
     names = spark.createDataFrame([(s,) for s in sources], "source string")
     m = F.col("max_loaded_at")
-    limit = F.lit(as_of - warn_after).cast("timestamp_ntz")
+    limit = wall_clock(as_of - warn_after)
     return (names.join(latest.select("source", "max_loaded_at"), "source", "left")
             .select("source", "max_loaded_at",
                     F.when(m.isNull(), "error").when(m < limit, "warn").otherwise("pass").alias("status")))
