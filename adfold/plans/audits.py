@@ -66,7 +66,7 @@ def audit_report_job(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOF
     return audit.audit_long(dev, prod, REPORT_DIMS, REPORT_METRICS)
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------- SQL statements (DuckDB)
 def _profile_sql(source: str, dims, metrics, value_type: str) -> str:
     """One grouped select per dimension, stacked (the original per-dimension shape)."""
     parts = []

@@ -279,7 +279,7 @@ def source_freshness(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TE
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------------- SQL statements (DuckDB)
 def _layers() -> str:
     from pathlib import Path
     return Path(__file__).with_name("marketing_layers.sql").read_text()

@@ -5,7 +5,7 @@ import pytest
 
 from adfold.plans import config_sync as cs
 from adfold.sources import config_files as cf
-from tests import config_reference as ref
+from tests import config_bruteforce as ref
 
 
 def _canon_text(s):
