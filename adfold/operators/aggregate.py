@@ -33,8 +33,8 @@ def aggregate_to_grain(df: DataFrame, dims: Iterable[str], metrics: Mapping[str,
     a large share of the rows) is combined before the shuffle.
     """
     dims = list(dims)
-    aggs = [F.max(c).alias(c) for c in latest]
-    aggs += [sum_as(F.col(m), t).alias(m) for m, t in metrics.items()]
+    aggs = [F.expr(f"max(`{c}`) AS `{c}`") for c in latest]
+    aggs += [F.expr(f"CAST(sum(`{m}`) AS {t}) AS `{m}`") for m, t in metrics.items()]
     return df.groupBy(*dims).agg(*aggs)
 
 

@@ -123,13 +123,13 @@ def fill_unknown(df: DataFrame) -> DataFrame:
     """NULL -> 'Unknown' in the filled dimensions; '' -> 'Unknown' in six of them."""
     out = []
     for c in df.columns:
-        col = F.col(c)
         if c in FILL_BLANK:
-            col = F.coalesce(F.nullif(col, F.lit("")), F.lit("Unknown"))
+            out.append(f"coalesce(nullif(`{c}`, ''), 'Unknown') AS `{c}`")
         elif c in FILL_NULL:
-            col = F.coalesce(col, F.lit("Unknown"))
-        out.append(col.alias(c))
-    return df.select(*out)
+            out.append(f"coalesce(`{c}`, 'Unknown') AS `{c}`")
+        else:
+            out.append(f"`{c}`")
+    return df.selectExpr(*out)
 
 
 def with_pacing(df: DataFrame) -> DataFrame:
