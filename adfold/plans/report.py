@@ -340,3 +340,32 @@ SELECT source, max_loaded_at,
             ELSE 'pass' END AS status
 FROM m
 """
+
+
+# ------------------------------------------------------------ monthly view
+def monthly_rollup(rep: DataFrame) -> DataFrame:
+    """The report rolled up to calendar months per engine, channel and pacing group.
+
+    Cost gates keep their all-history decision: gated columns are summed as they
+    appear in the daily report.
+    """
+    return rep.groupBy(F.trunc("date", "month").alias("month"), "engine", "channel", "tactic_pacing").agg(
+        *[F.expr(f"CAST(sum(`{m}`) AS {t}) AS `{m}`") for m, t in (
+            ("spend", MONEY), ("impressions", MONEY), ("clicks", MONEY), ("sessions", WHOLE),
+            ("conversions_platform", MONEY), ("revenue_platform", MONEY), ("spend_ga", MONEY),
+            ("spend_conv", MONEY), ("spend_rev", MONEY))])
+
+
+def report_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_rollup(cross_channel_report(spark, root))
+
+
+REPORT_SQL["report_by_month"] = layered_sql(
+    "SELECT date_trunc('month', date)::DATE AS month, engine, channel, tactic_pacing,"
+    " CAST(sum(spend) AS DECIMAL(28,7)) AS spend, CAST(sum(impressions) AS DECIMAL(28,7)) AS impressions,"
+    " CAST(sum(clicks) AS DECIMAL(28,7)) AS clicks, CAST(sum(sessions) AS BIGINT) AS sessions,"
+    " CAST(sum(conversions_platform) AS DECIMAL(28,7)) AS conversions_platform,"
+    " CAST(sum(revenue_platform) AS DECIMAL(28,7)) AS revenue_platform,"
+    " CAST(sum(spend_ga) AS DECIMAL(28,7)) AS spend_ga, CAST(sum(spend_conv) AS DECIMAL(28,7)) AS spend_conv,"
+    " CAST(sum(spend_rev) AS DECIMAL(28,7)) AS spend_rev"
+    " FROM enrich_fact GROUP BY ALL")

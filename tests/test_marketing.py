@@ -22,6 +22,7 @@ JOBS = {
     "pacing_daily_totals": report.pacing_daily_totals,
     "pacing_group": report.pacing_groups,
     "coverage_totals": report.coverage_totals,
+    "report_by_month": report.report_by_month,
 }
 
 
