@@ -2,9 +2,10 @@
 
 A raw feed arrives as delivered report lines. Conforming it keeps one tenant's
 rows (and, for most feeds, closed days only), casts every column to its declared
-type, renames it, and stamps constants such as the physical source name. Casts
-run in ANSI mode, so a value that does not fit (an integer overflow, a money
-value beyond ``decimal(14,7)``) fails the job instead of silently turning NULL.
+type, renames it, and stamps constants such as the physical source name. Casts are
+strict whatever the session's ANSI setting: a value that does not fit (an
+integer overflow, a money value beyond ``decimal(14,7)``, NaN) fails the job
+instead of silently turning NULL.
 Filters are written on raw columns so they reach the parquet scan.
 """
 
@@ -43,6 +44,12 @@ class Col:
             value = src.replace("'", "\\'")
             return f"CAST('{value}' AS string) AS `{self.alias}`"
         target = {"int": INT, "money": MONEY, "date": "date", "load": "date"}.get(self.kind, "string")
+        if self.kind in ("int", "money"):
+            # strict whatever the session's ANSI setting: a value that does not fit fails the job
+            msg = f"value does not fit {target} in column {src}: "
+            return (f"CASE WHEN `{src}` IS NOT NULL AND try_cast(`{src}` AS {target}) IS NULL "
+                    f"THEN raise_error(concat('{msg}', CAST(`{src}` AS string))) "
+                    f"ELSE try_cast(`{src}` AS {target}) END AS `{self.alias}`")
         return f"CAST(`{src}` AS {target}) AS `{self.alias}`"
 
 

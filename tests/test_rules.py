@@ -184,3 +184,27 @@ def test_text_helpers(spark):
     assert label(spark, capitalize_first, "") == ""
     assert label(spark, lambda c: name_token(c, 6), "a_b") == ""
     assert label(spark, lambda c: name_token(c, 2), "a_b") == "b"
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_conform_rejects_values_that_do_not_fit(spark, ansi):
+    from pyspark.errors import PySparkException
+    from adfold.config import DEFAULT_TENANT
+    from adfold.plans.feeds import FEEDS
+    from adfold.operators.conform import conform_feed
+    import datetime as dt
+    schema = FEEDS["bing_ads"].raw_schema()
+    # made-up rows: one normal, one with clicks beyond the int range
+    good = {"client": "fernleaf", "report_date": dt.date(2024, 1, 1), "clicks": 5, "cost": 1.23456789}
+    bad = dict(good, clicks=2**40)
+    rows = [tuple(r.get(n) for n in schema.fieldNames()) for r in (good,)]
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        out = conform_feed(spark.createDataFrame(rows, schema), FEEDS["bing_ads"], DEFAULT_TENANT).first()
+        assert out.clicks == 5 and str(out.cost) == "1.2345679"
+        rows = [tuple(r.get(n) for n in schema.fieldNames()) for r in (good, bad)]
+        with pytest.raises(PySparkException):
+            conform_feed(spark.createDataFrame(rows, schema), FEEDS["bing_ads"], DEFAULT_TENANT).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
