@@ -52,3 +52,10 @@ def test_infer_roles_sorted_and_excluding_dates(spark, sf):
     dims, metrics = audit.infer_roles(read_table(spark, sf, "web_sessions"), exclude=("row_id",))
     assert dims == ["adcontent", "adgroup", "campaign", "client", "device", "medium", "source", "usertype"]
     assert metrics == ["bounces", "pageviews", "sessions", "transactionrevenue", "transactions"]
+
+
+def test_report_audited_against_itself_shows_no_difference(spark, sf):
+    from adfold.plans import report
+    rep = report.build_report(spark, sf)
+    out = audit.audit_long(rep, rep, audits.REPORT_DIMS, audits.REPORT_METRICS)
+    assert out.count() > 0 and out.where("has_difference").count() == 0
