@@ -37,7 +37,3 @@ def aggregate_to_grain(df: DataFrame, dims: Iterable[str], metrics: Mapping[str,
     aggs += [F.expr(f"CAST(sum(`{m}`) AS {t}) AS `{m}`") for m, t in metrics.items()]
     return df.groupBy(*dims).agg(*aggs)
 
-
-def conditional_sum(metric: Column, condition: Column, dtype: str) -> Column:
-    """Sum of ``metric`` over rows where ``condition`` holds."""
-    return sum_as(F.when(condition, metric), dtype)

@@ -59,11 +59,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set: set it to a folder every executor can reach")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        checkpoint_root(spark)
-
 
 def new_run_id() -> str:
     """Sortable, unique name for one run's output folder."""

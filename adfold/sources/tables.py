@@ -78,13 +78,6 @@ def tables_in(spark: SparkSession, root: str) -> set[str]:
     return {n[: -len(".parquet")] for n in names if n.endswith(".parquet")}
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether ``<root>/<name>.parquet`` exists (a file or a folder of files)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan ``<root>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
