@@ -30,6 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adfold.operators.joins import bounded
+from adfold.sources.snapshots import materialize
+
 MANIFEST_NAME = "gsheet_config.txt"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -120,19 +123,23 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx",
                    schema: T.StructType | None = None) -> DataFrame:
     """First sheet of every matching workbook as one table (first row as header).
 
-    Columns are the union of the workbooks' headers in order of first
-    appearance (the headers, one short list per file, are the only thing
-    brought to the driver); a column a workbook lacks is NULL. Values are text
-    unless ``schema`` declares types. ``_source_file`` names each row's file.
+    Workbooks are decoded once into a materialised table. Columns are the union
+    of the workbooks' headers in order of first appearance (the headers, one
+    short list per file, are the only thing brought to the driver); a column a
+    workbook lacks is NULL. Values are text unless ``schema`` declares types.
+    ``_source_file`` names each row's file.
     """
-    cells = workbook_cells(spark, path, glob).where(F.col("error").isNull())
+    # decode once; the header lookup and the data rows both read the decoded cells
+    cells = materialize(workbook_cells(spark, path, glob).where(F.col("error").isNull()), "workbook_cells")
     headers = cells.where(F.col("row_number") == 1).select("path", F.col("cells").alias("header"))
     names: list[str] = []
     for (header,) in headers.select("header").distinct().collect():
         for h in header:
             if h is not None and h not in names:
                 names.append(h)
-    body = cells.where(F.col("row_number") > 1).join(headers, "path")
+    # one header row per workbook: broadcast after a size check, so a very large
+    # workbook's rows are never gathered on one join key
+    body = cells.where(F.col("row_number") > 1).join(bounded(headers), "path")
     by_name = F.map_from_arrays(
         F.transform("header", lambda h, i: F.coalesce(h, F.concat(F.lit("_c"), i.cast("string")))),
         F.transform("header", lambda h, i: F.get(F.col("cells"), i)))
