@@ -22,6 +22,7 @@ from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.functions import rules as R
 from adfold.functions.text import first_match, name_token
 from adfold.operators.aggregate import MONEY, WHOLE, aggregate_to_grain
+from adfold.operators.joins import bounded
 from adfold.plans.platforms import Platform, _null, _opt, present_feeds, single, stacked, stage
 
 # ad-server spend per impression for the health publisher's placements
@@ -333,7 +334,9 @@ def search_rows(ad_groups: DataFrame, campaigns: DataFrame) -> DataFrame:
     search = (campaigns.where(F.lower(F.col("campaign_type")) != "shopping")
               .select("campaign_id", "campaign_type").distinct())
     eligible, with_share = eligible_impressions(F.col("impressions"), F.col("search_impression_share"))
-    return ad_groups.join(search, "campaign_id", "inner").select(
+    # one row per campaign id and type: broadcast after a size check so a campaign
+    # holding a large share of the ad-group rows is not gathered on one join key
+    return ad_groups.join(bounded(search), "campaign_id", "inner").select(
         F.col("report_date").alias("date"), "campaign", "campaign_id", "ad_group", "_dw_connection", "device",
         F.lit(R.SEARCH_CONNECTION).alias("connection"), "insert_date", "impressions",
         F.col("cost").alias("spend"), "clicks", F.col("conversions").alias("conversions_platform"),
