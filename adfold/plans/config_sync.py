@@ -189,10 +189,23 @@ def changed_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_config(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write a new snapshot with new and changed records applied; return it."""
-    recs = materialize(cf.read_records(_files(spark, root)).drop("value"), "config_records")
+    """Write a new snapshot with new and changed records applied; return it.
+
+    The run is also reported in table ``config_sync_runs`` as three
+    ``(metric, value)`` rows: changed records, new keys among them, and invalid
+    files skipped.
+    """
+    files = _files(spark, root)
+    recs = materialize(cf.read_records(files).drop("value"), "config_records")
     snapshot, ch = sync(recs, read_table(spark, root, "config_items"))
-    log.info("config sync: %d changed records", ch.count())
+    summary = (ch.agg(F.lit("changed_records").alias("metric"), F.count(F.lit(1)).alias("value"))
+               .unionByName(ch.agg(F.lit("new_records").alias("metric"),
+                                   F.count(F.when(F.col("is_new"), 1)).alias("value")))
+               .unionByName(cf.invalid_files(files).agg(F.lit("invalid_files").alias("metric"),
+                                                        F.count(F.lit(1)).alias("value"))))
+    counts = {r.metric: r.value for r in publish(summary, "config_sync_runs", out_root).collect()}
+    log.info("config sync: %d changed records (%d new), %d invalid files skipped",
+             counts["changed_records"], counts["new_records"], counts["invalid_files"])
     return publish(snapshot, "config_items", out_root)
 
 
