@@ -5,7 +5,8 @@ rows (and, for most feeds, closed days only), casts every column to its declared
 type, renames it, and stamps constants such as the physical source name. Casts are
 strict whatever the session's ANSI setting: a value that does not fit (an
 integer overflow, a money value beyond ``decimal(14,7)``, NaN) fails the job
-instead of silently turning NULL.
+instead of silently turning NULL. Under ANSI mode ``CAST`` does this itself;
+otherwise an explicit check is added.
 Filters are written on raw columns so they reach the parquet scan.
 """
 
@@ -37,14 +38,18 @@ class Col:
     src: str | None = None
     kind: str = "text"
 
-    def sql(self) -> str:
-        """The column as a SQL expression (the projection is sent to Spark in one call)."""
+    def sql(self, strict: bool = True) -> str:
+        """The column as a SQL expression (the projection is sent to Spark in one call).
+
+        ``strict`` adds an explicit check that fails on values that do not fit,
+        for sessions where ANSI mode (which makes ``CAST`` fail by itself) is off.
+        """
         src = self.src if self.src is not None else self.alias
         if self.kind == "const":
             value = src.replace("'", "\\'")
             return f"CAST('{value}' AS string) AS `{self.alias}`"
         target = {"int": INT, "money": MONEY, "date": "date", "load": "date"}.get(self.kind, "string")
-        if self.kind in ("int", "money"):
+        if strict and self.kind in ("int", "money"):
             # strict whatever the session's ANSI setting: a value that does not fit fails the job
             msg = f"value does not fit {target} in column {src}: "
             return (f"CASE WHEN `{src}` IS NOT NULL AND try_cast(`{src}` AS {target}) IS NULL "
@@ -100,4 +105,5 @@ def conform_feed(raw: DataFrame, spec: FeedSpec, tenant: Tenant) -> DataFrame:
         cond = cond & F.col(spec.date_col).isNotNull()
     if spec.filters is not None:
         cond = cond & spec.filters(tenant)
-    return raw.where(cond).selectExpr(*[c.sql() for c in spec.columns])
+    ansi = raw.sparkSession.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
+    return raw.where(cond).selectExpr(*[c.sql(strict=not ansi) for c in spec.columns])
