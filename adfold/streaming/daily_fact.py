@@ -46,9 +46,23 @@ def _write_changes(out_dir: str):
     return write
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared
+    folder) unless the session already names a state store provider: the fact's
+    state grows with the number of groups and would not fit in executor memory."""
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def start(streams: dict[str, DataFrame], out_dir: str, checkpoint: str,
           tenant: Tenant = DEFAULT_TENANT, available_now: bool = True) -> StreamingQuery:
     """Start maintaining the fact from ``streams`` (raw table name -> streaming DataFrame)."""
+    use_rocksdb_state(next(iter(streams.values())).sparkSession)
     agg = aggregate_to_grain(labelled_stream(streams, tenant), FACT_DIMS, FACT_METRICS)
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_write_changes(out_dir)))
