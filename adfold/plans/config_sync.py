@@ -198,9 +198,8 @@ def sync_config(spark: SparkSession, root: str, out_root: str | None = None) ->
     files = _files(spark, root)
     recs = materialize(cf.read_records(files).drop("value"), "config_records")
     snapshot, ch = sync(recs, read_table(spark, root, "config_items"))
-    summary = (ch.agg(F.lit("changed_records").alias("metric"), F.count(F.lit(1)).alias("value"))
-               .unionByName(ch.agg(F.lit("new_records").alias("metric"),
-                                   F.count(F.when(F.col("is_new"), 1)).alias("value")))
+    counts = ch.agg(F.count(F.lit(1)).alias("changed"), F.count(F.when(F.col("is_new"), 1)).alias("new"))
+    summary = (counts.select(F.expr("stack(2, 'changed_records', changed, 'new_records', new) AS (metric, value)"))
                .unionByName(cf.invalid_files(files).agg(F.lit("invalid_files").alias("metric"),
                                                         F.count(F.lit(1)).alias("value"))))
     counts = {r.metric: r.value for r in publish(summary, "config_sync_runs", out_root).collect()}

@@ -116,3 +116,13 @@ def test_change_actions_rules(spark):
                    ("connectors", "c1", "update_connector", "c1"), ("connectors", "c9", "create_connector", "c9"),
                    ("connector_services", "s1", "update_connector", "c1"),
                    ("connector_services", "s1", "update_connector", "c2")}
+
+
+def test_sync_run_summary_counts(spark, root):
+    from adfold.sources.snapshots import read_published
+    cs.sync_config(spark, root)
+    got = {r.metric: r.value for r in read_published(spark, "config_sync_runs").collect()}
+    ch = ref.changed(root)
+    bad = sum(1 for f in ref.load(root, "config_files") if ref.parse(f["body"]) is None)
+    assert got == {"changed_records": len(ch), "new_records": sum(1 for v in ch.values() if v[1]),
+                   "invalid_files": bad}
