@@ -77,3 +77,36 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """
     parts = [_block_statistics(b) for b in blocks(texts)]
     return {name: np.concatenate([p[name] for p in parts]) for name in parts[0]} if parts else {}
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return np.log((part + 0.5) / (whole + 1))
+
+
+#: What the columns of ``features`` measure
+FEATURES = ("words", "word length", "spread of word lengths", "symbols", "capitals", "digits", "marks", "repeated lines",
+            "repeated windows", "repeated words", "lines", "white space")
+
+
+def features(s: dict[str, np.ndarray]) -> np.ndarray:
+    """The statistics on scales where ordinary texts spread evenly: a row for each text, a column for each of FEATURES."""
+    if not s:
+        return np.zeros((0, len(FEATURES)))
+    words, chars = np.maximum(s["n_words"], 1), np.maximum(s["n_chars"], 1)
+    mean = s["word_chars"] / words
+    return np.column_stack([
+        np.log1p(s["n_words"]), mean, np.sqrt(np.maximum(0, s["word_chars_squared"] / words - mean**2)),
+        _share(s["n_symbols"], words), _share(s["n_upper"], chars), _share(s["n_digits"], chars),
+        _share(s["n_marks"], words), _share(s["n_dup_lines"], s["n_lines"]), _share(s["n_repeat_words"], words),
+        _share(words - s["n_distinct_words"], words), _share(s["n_lines"], words), _share(chars - s["word_chars"], chars)])
+
+
+def to_column(rows: np.ndarray) -> pa.Array:
+    """Feature rows as an Arrow column of lists."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * len(FEATURES)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel(), pa.float64()))
+
+
+def from_column(column: pa.Array) -> np.ndarray:
+    """Feature rows from an Arrow column of lists."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
