@@ -25,7 +25,7 @@ from adfold.sources.snapshots import materialize
 ORDER = 3
 LEAST_COUNT = 2  # rarer pairs and triples count as unseen, else every document would predict itself
 BACKOFF = 0.4
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 8_000_000
 BUCKET_CHARS = 8_000_000
 _U = np.uint64
 
@@ -52,13 +52,15 @@ def _asked(grams: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _request(buckets: int):
-    drop = _U(24 - min(24, buckets.bit_length() - 1))  # with the bucket's number, 40 bits tell n-grams apart
+    # With the bucket's number, 40 bits tell n-grams apart. As they ascend, they are written
+    # as all first bytes, all second bytes and so on, which compress well in the shuffle.
+    drop = _U(24 - min(24, buckets.bit_length() - 1))
 
     def request(chunk: pa.Table) -> pa.Table:
         distinct, counts, used, begin = _asked(_grams(chunk["text"])[0], buckets)
         codes = (distinct >> drop).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
         counts = counts.astype("<u4")
-        rows = [(codes[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(begin, begin[1:])]
+        rows = [(codes[a:b].T.tobytes(), counts[a:b].tobytes()) for a, b in zip(begin, begin[1:])]
         codes, counts = zip(*rows) if rows else ((), ())
         return pa.table({"bucket": pa.array(used), "chunk": pa.array([chunk["chunk"][0].as_py()] * len(used), pa.int32()),
                          "grams": pa.array(codes, pa.binary()), "counts": pa.array(counts, pa.binary())})
@@ -67,28 +69,29 @@ def _request(buckets: int):
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
-    """Replace the counts in each request by the totals over all requests."""
-    grams = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 5) for x in bucket["grams"]]
+    """Replace the counts in each request by what all other requests have in addition, most often nothing."""
+    grams = [np.frombuffer(x.as_buffer(), np.uint8).reshape(5, -1).T for x in bucket["grams"]]
     codes = np.zeros((sum(map(len, grams)), 8), np.uint8)
     codes[:, :5] = np.concatenate(grams)
     counts = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in bucket["counts"]])
     _, which = np.unique(codes.view("<u8").ravel(), return_inverse=True)
-    totals = np.bincount(which, counts)[which].astype("<f4")
+    others = (np.bincount(which, counts)[which] - counts).astype("<f4")
     ends = np.cumsum([len(g) for g in grams])
     return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"],
-                     "totals": pa.array([totals[e - len(g):e].tobytes() for g, e in zip(grams, ends)], pa.binary())})
+                     "others": pa.array([others[e - len(g):e].tobytes() for g, e in zip(grams, ends)], pa.binary())})
 
 
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     grams, last_word, sizes = _grams(docs["text"])
-    distinct = np.unique(np.concatenate(grams))
-    totals = [np.frombuffer(x.as_buffer(), "<f4") for x in answers.sort_by("bucket")["totals"]]
-    totals = np.concatenate([*totals, np.zeros(0, "<f4")]).astype(float)
-    shorter = totals[np.searchsorted(distinct, grams[0])]
+    _, which, counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    others = [np.frombuffer(x.as_buffer(), "<f4") for x in answers.sort_by("bucket")["others"]]
+    totals = (np.concatenate([*others, np.zeros(0, "<f4")]) + counts)[which]
+    totals = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])  # as long as the lists of n-grams
+    shorter = totals[0]
     score, backed_off = np.log(shorter), np.ones(len(shorter), bool)
-    for gram, at in zip(grams[1:], last_word[1:]):
+    for total, at in zip(totals[1:], last_word[1:]):
         longer = np.zeros(len(score))
-        longer[at] = totals[np.searchsorted(distinct, gram)]
+        longer[at] = total
         longer[longer < LEAST_COUNT] = 0
         seen = np.flatnonzero(longer)
         missing = at[longer[at] == 0]
@@ -115,7 +118,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(1 + chars // CHUNK_CHARS)).cast("int"))
     requests = chunked.groupBy("chunk").applyInArrow(
         _request(1 + chars // BUCKET_CHARS), "bucket long, chunk int, grams binary, counts binary")
-    answers = requests.groupBy("bucket").applyInArrow(_add_up, "chunk int, bucket long, totals binary")
+    answers = requests.groupBy("bucket").applyInArrow(_add_up, "chunk int, bucket long, others binary")
     sums = materialize(chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _score, "doc_id long, n_words long, log_sum double, n_single long"), "scores")
     words = sums.agg(F.sum("n_words")).first()[0] or 1
