@@ -25,13 +25,14 @@ from adfold.sources.snapshots import materialize
 ORDER = 3
 LEAST_COUNT = 2  # rarer pairs and triples count as unseen, else every document would predict itself
 BACKOFF = 0.4
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 6_000_000
 BUCKET_CHARS = 8_000_000
 _U = np.uint64
 
 
-def _grams(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """For n = 1, 2, ...: a number for each n-gram and the position of its last word. Also the words of each text."""
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """A number for each pair, triple and so on, single words first; for each length n the positions of their last
+    words; and the number of words of each text."""
     words, sizes = [], []
     for block in blocks(texts.combine_chunks()):
         starts, ends, first = block.words()
@@ -39,16 +40,8 @@ def _grams(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], list[np.ndarray],
         sizes.append(np.diff(first))
     words, sizes = np.concatenate(words), np.concatenate(sizes)
     owner = owners(np.append(0, np.cumsum(sizes)))
-    grams = [ngrams(words, owner, n) for n in range(1, ORDER + 1)]
-    return [g for g, _ in grams], [at + n for n, (_, at) in enumerate(grams)], sizes
-
-
-def _asked(grams: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams in ascending order, their counts, the buckets they fall into and where those begin."""
-    distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
-    bucket = (distinct >> _U(32)) * _U(buckets) >> _U(32)
-    used, begin = np.unique(bucket, return_index=True)
-    return distinct, counts, used.astype(np.int64), np.append(begin, len(distinct))
+    grams, starts = zip(*(ngrams(words, owner, n) for n in range(1, ORDER + 1)))
+    return np.concatenate(grams), [at + n for n, at in enumerate(starts)], sizes
 
 
 def _request(buckets: int):
@@ -57,12 +50,14 @@ def _request(buckets: int):
     drop = _U(24 - min(24, buckets.bit_length() - 1))
 
     def request(chunk: pa.Table) -> pa.Table:
-        distinct, counts, used, begin = _asked(_grams(chunk["text"])[0], buckets)
+        distinct, counts = np.unique(_grams(chunk["text"])[0], return_counts=True)
+        used, begin = np.unique((distinct >> _U(32)) * _U(buckets) >> _U(32), return_index=True)
+        begin = np.append(begin, len(distinct))
         codes = (distinct >> drop).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
         counts = counts.astype("<u4")
         rows = [(codes[a:b].T.tobytes(), counts[a:b].tobytes()) for a, b in zip(begin, begin[1:])]
         codes, counts = zip(*rows) if rows else ((), ())
-        return pa.table({"bucket": pa.array(used), "chunk": pa.array([chunk["chunk"][0].as_py()] * len(used), pa.int32()),
+        return pa.table({"bucket": pa.array(used.astype(np.int64)), "chunk": pa.array([chunk["chunk"][0].as_py()] * len(used), pa.int32()),
                          "grams": pa.array(codes, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
     return request
@@ -77,16 +72,21 @@ def _add_up(bucket: pa.Table) -> pa.Table:
     _, which = np.unique(codes.view("<u8").ravel(), return_inverse=True)
     others = (np.bincount(which, counts)[which] - counts).astype("<f4")
     ends = np.cumsum([len(g) for g in grams])
-    return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"],
-                     "others": pa.array([others[e - len(g):e].tobytes() for g, e in zip(grams, ends)], pa.binary())})
+    parts = [others[e - len(g):e] for g, e in zip(grams, ends)]
+    return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"], "n": pa.array([len(g) for g in grams]),
+                     "shared": pa.array([np.packbits(x > 0).tobytes() for x in parts], pa.binary()),
+                     "others": pa.array([x[x > 0].tobytes() for x in parts], pa.binary())})
 
 
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     grams, last_word, sizes = _grams(docs["text"])
-    _, which, counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-    others = [np.frombuffer(x.as_buffer(), "<f4") for x in answers.sort_by("bucket")["others"]]
-    totals = (np.concatenate([*others, np.zeros(0, "<f4")]) + counts)[which]
-    totals = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])  # as long as the lists of n-grams
+    _, which, totals = np.unique(grams, return_inverse=True, return_counts=True)
+    totals, at = totals.astype(float), 0
+    for shared, others, n in zip(*(answers.sort_by("bucket")[c] for c in ("shared", "others", "n"))):
+        shared = np.unpackbits(np.frombuffer(shared.as_buffer(), np.uint8), count=n.as_py()).view(bool)
+        totals[at:at + len(shared)][shared] += np.frombuffer(others.as_buffer(), "<f4")
+        at += len(shared)
+    totals = np.split(totals[which], np.cumsum([len(x) for x in last_word])[:-1])  # by the length of n-grams
     shorter = totals[0]
     score, backed_off = np.log(shorter), np.ones(len(shorter), bool)
     for total, at in zip(totals[1:], last_word[1:]):
@@ -118,7 +118,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(1 + chars // CHUNK_CHARS)).cast("int"))
     requests = chunked.groupBy("chunk").applyInArrow(
         _request(1 + chars // BUCKET_CHARS), "bucket long, chunk int, grams binary, counts binary")
-    answers = requests.groupBy("bucket").applyInArrow(_add_up, "chunk int, bucket long, others binary")
+    answers = requests.groupBy("bucket").applyInArrow(_add_up, "chunk int, bucket long, n long, shared binary, others binary")
     sums = materialize(chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _score, "doc_id long, n_words long, log_sum double, n_single long"), "scores")
     words = sums.agg(F.sum("n_words")).first()[0] or 1
