@@ -101,8 +101,6 @@ def conform_feed(raw: DataFrame, spec: FeedSpec, tenant: Tenant) -> DataFrame:
     cond = F.col("client") == F.lit(tenant.client)
     if spec.closed:
         cond = cond & closed_days(F.col(spec.date_col), tenant.as_of)
-    else:
-        cond = cond & F.col(spec.date_col).isNotNull()
     if spec.filters is not None:
         cond = cond & spec.filters(tenant)
     ansi = raw.sparkSession.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"

@@ -64,56 +64,3 @@ def audit_report_job(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOF
     prod = build_report(spark, root, sources=raw)
     dev = build_report(spark, root, sources={t: _loaded_before(df, cutoff) for t, df in raw.items()})
     return audit.audit_long(dev, prod, REPORT_DIMS, REPORT_METRICS)
-
-
-# ----------------------------------------------------- SQL statements (DuckDB)
-def _profile_sql(source: str, dims, metrics, value_type: str) -> str:
-    """One grouped select per dimension, stacked (the original per-dimension shape)."""
-    parts = []
-    for d in dims:
-        sums = ", ".join(f"CAST(round(sum({m}::DECIMAL(38,10)), 2) AS {value_type}) AS sum_{m}" for m in metrics)
-        parts.append(f"SELECT '{d}' AS dim_column_name, coalesce(CAST({d} AS VARCHAR), 'NULL') AS dim_column_value,"
-                     f" {sums} FROM {source} GROUP BY 2")
-    return "\nUNION ALL ".join(parts)
-
-
-def _audit_sql(dev_cte: str, prod_cte: str, dims, metrics, value_type: str, long: bool) -> str:
-    wide_cols = []
-    for m in metrics:
-        wide_cols.append(
-            f"coalesce(d.sum_{m}, 0) != coalesce(p.sum_{m}, 0) AS {m}_has_difference, d.sum_{m} AS {m}_dev_value,"
-            f" p.sum_{m} AS {m}_prod_value, CAST(p.sum_{m} - d.sum_{m} AS {value_type}) AS {m}_diff")
-    sql = (f"WITH dev AS ({dev_cte}), prod AS ({prod_cte}),\n"
-           f"dp AS ({_profile_sql('dev', dims, metrics, value_type)}),\n"
-           f"pp AS ({_profile_sql('prod', dims, metrics, value_type)}),\n"
-           f"wide AS (SELECT coalesce(d.dim_column_name, p.dim_column_name) AS dim_column_name,"
-           f" d.dim_column_value AS dev_segment_value, p.dim_column_value AS prod_segment_value, "
-           + ", ".join(wide_cols) +
-           " FROM dp d FULL OUTER JOIN pp p ON d.dim_column_name = p.dim_column_name"
-           " AND d.dim_column_value = p.dim_column_value)\n")
-    if not long:
-        return sql + "SELECT * FROM wide"
-    rows = []
-    for m in metrics:
-        rows.append(
-            f"SELECT dim_column_name, dev_segment_value, prod_segment_value, '{m}' AS metric_name,"
-            f" {m}_has_difference AS has_difference, {m}_dev_value AS dev_value, {m}_prod_value AS prod_value,"
-            f" {m}_diff AS prod_vs_dev_diff, CASE WHEN {m}_prod_value > 0 THEN CAST({m}_diff AS DOUBLE)"
-            f" / CAST({m}_prod_value AS DOUBLE) ELSE 0 END AS prod_vs_dev_pct_diff FROM wide")
-    return sql + "\nUNION ALL ".join(rows)
-
-
-_GA_PROD = ("SELECT report_date AS date, device, source, medium, usertype, CAST(insert_date AS DATE) AS insert_date,"
-            " CAST(sessions AS INTEGER) AS sessions, CAST(transactions AS INTEGER) AS conversions_ga,"
-            " CAST(transactionrevenue AS DECIMAL(14,7)) AS revenue_ga FROM web_sessions"
-            " WHERE client = 'fernleaf' AND report_date < DATE '2025-01-01'")
-_GA_DEV = f"SELECT * FROM ({_GA_PROD}) WHERE insert_date < DATE '2024-07-01'"
-
-DIMENSION_PROFILE_SQL = (f"WITH prod AS ({_GA_PROD})\n"
-                         + _profile_sql("prod", SESSION_DIMS, SESSION_METRICS, "DECIMAL(38,2)"))
-AUDIT_WIDE_SQL = _audit_sql(_GA_DEV, _GA_PROD, SESSION_DIMS, SESSION_METRICS, "DECIMAL(38,2)", long=False)
-AUDIT_LONG_SQL = _audit_sql(_GA_DEV, _GA_PROD, SESSION_DIMS, SESSION_METRICS, "DECIMAL(38,2)", long=True)
-AUDIT_AUTO_SQL = _audit_sql(
-    "SELECT * FROM web_sessions WHERE insert_date < TIMESTAMP '2024-07-01 00:00:00'", "SELECT * FROM web_sessions",
-    ("adcontent", "adgroup", "campaign", "client", "device", "medium", "source", "usertype"),
-    ("bounces", "pageviews", "sessions", "transactionrevenue", "transactions"), "DOUBLE", long=True)

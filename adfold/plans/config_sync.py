@@ -17,10 +17,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfold.functions.dates import wall_clock
+from adfold.session import new_run_id
 from adfold.sources import config_files as cf
 from adfold.sources.snapshots import materialize, publish, tables_root
 from adfold.sources.tables import read_table
@@ -70,14 +71,14 @@ def apply_updates(items: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def sync(records: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new snapshot, changed records).
+    """(new snapshot, changes): the newest record of each key, applied if the key is new or its document differs.
 
-    Only changed records are applied; where several changed records share a
-    key, the last write wins.
+    Older records never count, so applying the same files again changes nothing.
     """
-    ch = changed(records, items)
-    ch_full = records.join(ch.select("table_name", "record"), ["table_name", "record"], "left_semi")
-    return apply_updates(items, latest_per_key(ch_full)), ch
+    current = current_items(items).select(*KEY, "canon").dropDuplicates(KEY).withColumn("known", F.lit(True))
+    newest = latest_per_key(records).join(current, KEY, "left").where(~F.col("doc").eqNullSafe(F.col("canon")))
+    changes = newest.select(*KEY, F.col("doc").alias("record"), F.col("known").isNull().alias("is_new"))
+    return apply_updates(items, newest.select(*KEY, "doc")), changes
 
 
 # ---------------------------------------------------------------- actions
@@ -157,30 +158,28 @@ def write_ndjson(spark: SparkSession, root: str, out_root: str | None = None) ->
     """Rewrite every valid file as newline-delimited JSON in a new output folder; returns the lines."""
     files = _files(spark, root)
     publish(cf.invalid_files(files), "config_file_quarantine", out_root)
-    rows = cf.ndjson_rows(files, F.col("path")).withColumnRenamed("key", "path")
-    out = f"{tables_root(spark, out_root)}/config_ndjson"
-    path = write_snapshot_text(rows, "path", out)
-    log.info("wrote newline-delimited config files under %s", path)
-    return rows
+    return _write_lines(files, F.col("path"), "path", f"{tables_root(spark, out_root)}/config_ndjson")
 
 
-def write_snapshot_text(rows: DataFrame, key_col: str, table_dir: str) -> str:
-    from adfold.session import new_run_id
-    path = f"{table_dir}/{new_run_id()}"
-    cf.write_ndjson_files(rows, key_col, path)
-    return path
+def _write_lines(files: DataFrame, key: Column, name: str, folder: str) -> DataFrame:
+    """Write the lines of each valid file under its key in a new folder of ``folder``; returns them, the key as ``name``."""
+    rows = materialize(cf.ndjson_rows(files, key).withColumnRenamed("key", name), "config_lines")
+    valid = files.join(cf.invalid_files(files).select("path"), "path", "left_anti").select(key.alias(name)).distinct()
+    empty = [r[0] for r in valid.join(rows, name, "left_anti").collect()]
+    path = f"{folder}/{new_run_id()}"
+    cf.write_ndjson_files(rows, name, empty, path)
+    log.info("wrote newline-delimited config files under %s", path)
+    return rows
 
 
 def publish_changed(spark: SparkSession, root: str, since: dt.datetime = PUBLISH_SINCE,
                     out_root: str | None = None) -> DataFrame:
-    """Publish files committed since ``since`` under ``v_internal_<table>/<file name>``."""
+    """Publish files committed since ``since`` as ``v_internal_<table>/<file name>``; returns their lines."""
     files = _files(spark, root).where(
         (F.col("committed_at") >= wall_clock(since)) & F.col("path").contains("script/input"))
     key = F.concat(F.lit("v_internal_"), F.split_part(F.col("path"), F.lit("/"), F.lit(3)), F.lit("/"),
                    F.element_at(F.split(F.col("path"), "/"), -1))
-    rows = cf.ndjson_rows(files, key).withColumnRenamed("key", "object_key")
-    write_snapshot_text(rows, "object_key", f"{tables_root(spark, out_root)}/config_published")
-    return rows
+    return _write_lines(files, key, "object_key", f"{tables_root(spark, out_root)}/config_published")
 
 
 def changed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -196,7 +195,7 @@ def sync_config(spark: SparkSession, root: str, out_root: str | None = None) ->
     files skipped.
     """
     files = _files(spark, root)
-    recs = materialize(cf.read_records(files).drop("value"), "config_records")
+    recs = materialize(cf.read_records(files), "config_records")
     snapshot, ch = sync(recs, read_table(spark, root, "config_items"))
     counts = ch.agg(F.count(F.lit(1)).alias("changed"), F.count(F.when(F.col("is_new"), 1)).alias("new"))
     summary = (counts.select(F.expr("stack(2, 'changed_records', changed, 'new_records', new) AS (metric, value)"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.operators.conform import Col, FeedSpec, conform_feed
@@ -102,16 +103,16 @@ DOTDASH_CAMPAIGN = _spec("dotdash_campaign", "first_aid__campaign", [
 # the conversion report holds every pixel event; only purchases count
 FACEBOOK_PURCHASE_EVENT = "offsite_conversion.fb_pixel_purchase"
 FACEBOOK_CONVERSIONS = _spec("facebook_conversions", "facebook__ad_standard_conversion", [
-    _DAY, _c("campaign"), _c("ad_set"), _c("ad"), _c("_dw_connection", "v_facebook_conversions", "const"),
+    _DAY, _c("campaign"), _c("ad_set"), _c("ad"), _c("_dw_connection", "v_facebook_ad_standard_conversion", "const"),
     _LOAD, _c("conversions", kind="money"), _c("conversion_value", kind="money")],
     filters=lambda t: F.col("conversion_name") == FACEBOOK_PURCHASE_EVENT, filter_cols=("conversion_name",))
 FACEBOOK_REGIONS = _spec("facebook_regions", "facebook__ad_region", [
     _DAY, _c("campaign"), _c("ad_set"), _c("ad"), _c("region"),
-    _c("_dw_connection", "v_facebook_regions", "const"), _LOAD])
+    _c("_dw_connection", "v_facebook_ad_region", "const"), _LOAD])
 GA_ECOMMERCE = _spec("ga_ecommerce", "ga__ecommerce", [
     _c("date", "report_date", "date"), _c("campaign"), _c("productname"), _c("device", "devicecategory"),
     _c("medium"), _c("source"), _c("connection", "Google Analytics Product", "const"),
-    _c("_dw_connection", "v_ga_ecommerce", "const"), _LOAD, _c("uniquepurchases", kind="int"),
+    _c("_dw_connection", "v_ga_ecommerce_enhanced", "const"), _LOAD, _c("uniquepurchases", kind="int"),
     _c("itemrevenue", kind="money"), _c("itemquantity", kind="money")])
 GOOGLE_AD_GROUPS = _spec("google_ad_groups", "google_ads__ad_group", [
     _DAY, _c("campaign"), _c("campaign_id"), _c("ad_group"), _c("device"),
@@ -202,6 +203,36 @@ def read_feed(spark: SparkSession, root: str, name: str, tenant: Tenant = DEFAUL
     return conform_feed(raw, spec, tenant)
 
 
+# Feeds that connectors land together in one table, by the value of its column ``feed``
+LANDED = {
+    "platform_feeds": {
+        "facebook_conversions": "social_conversions", "facebook_regions": "social_regions", "ga_ecommerce": "web_purchases",
+        "google_ad_groups": "paid_ad_groups", "google_campaigns": "paid_campaigns", "google_products": "paid_products",
+        "google_product_conversions": "paid_product_conversions"},
+    "partner_feeds": {
+        "walmart_products": "retail_products", "tiktok_ads": "video_ads", "tiktok_conversions": "video_conversions",
+        "tiktok_regions": "video_regions", "attentive_sms": "sms_messages", "dotdash_brand": "content_pageviews",
+        "dotdash_campaign": "content_campaigns", "klaviyo_email": "email_campaigns", "target_campaigns": "retailer_campaigns",
+        "sizmek_daily": "adserver_daily", "spotify_daily": "audio_ads", "sprout_daily": "organic_profiles",
+        "triplelift_reporting": "native_publishers", "trade_desk_reports": "programmatic_costs"},
+}
+
+
+def read_landed_feed(spark: SparkSession, root: str, name: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame | None:
+    """Feed ``name`` from the table it is landed in with others, where its day is always ``report_date``.
+
+    None if it is never landed that way.
+    """
+    for table, names in LANDED.items():
+        if name in names:
+            day = FEEDS[name].date_col
+            fields = [T.StructField("report_date" if f.name == day else f.name, f.dataType) for f in raw_schema(name)]
+            schema = T.StructType([T.StructField("feed", T.StringType()), *fields])
+            rows = spark.read.schema(schema).parquet(table_path(root, table)).where(F.col("feed") == names[name])
+            return conform_feed(rows.withColumnRenamed("report_date", day), FEEDS[name], tenant)
+    return None
+
+
 def feed_amazon_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, "amazon_campaigns")
 

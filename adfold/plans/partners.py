@@ -376,14 +376,17 @@ def label_google(feeds: dict[str, DataFrame], tenant: Tenant = DEFAULT_TENANT) -
                          feeds.get("google_product_conversions"))
     if shop is not None:
         parts.append(shop)
+    if not parts:  # ad groups alone: without campaigns none is known to be a search one
+        ad_groups = feeds["google_ad_groups"].limit(0)
+        parts.append(search_rows(ad_groups, ad_groups.withColumn("campaign_type", F.lit(None).cast("string"))))
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p, allowMissingColumns=True)
     channel = R.google_channel(F.col("connection"), F.col("campaign"))
     rows = u.select(
         "date", "campaign", _opt(u, "campaign_id").alias("campaign_id"), "ad_group", F.lit("Google").alias("engine"),
-        channel.alias("channel"), R.normalize_device(F.col("device"), "google").alias("device"), "product",
-        R.product_category(F.col("product"), "google").alias("product_category"), "connection", "_dw_connection",
+        channel.alias("channel"), R.normalize_device(F.col("device"), "google").alias("device"), _opt(u, "product").alias("product"),
+        R.product_category(_opt(u, "product"), "google").alias("product_category"), "connection", "_dw_connection",
         "insert_date", *[_opt(u, m, "bigint" if t == WHOLE else MONEY).alias(m) for m, t in _SEARCH_METRICS.items()])
     tactic = R.google_tactic(F.col("connection"), F.col("channel"), F.col("campaign"))
     return rows.withColumn("tactic", tactic).withColumn("campaign_branded", R.brand_flag(F.col("tactic")))
@@ -417,7 +420,7 @@ PROGRAMMATIC_METRICS = {"pageviews": WHOLE, "impressions": WHOLE, "clicks": WHOL
 def partner_stage(spark: SparkSession, root: str, name: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Platform model ``name`` over the feeds present under ``root``."""
     p = PARTNER_PLATFORMS[name]
-    feeds = present_feeds(spark, root, p, tenant)
+    feeds = present_feeds(spark, root, p, tenant, landed=True)
     if not feeds:
         raise FileNotFoundError(f"no feed of platform {name} under {root}")
     return stage(p.label(feeds, tenant), p)
@@ -426,7 +429,7 @@ def partner_stage(spark: SparkSession, root: str, name: str, tenant: Tenant = DE
 def google_search_stage(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Non-shopping ad groups per day, campaign, ad group and raw device, with the
     impression-share inputs."""
-    feeds = present_feeds(spark, root, GOOGLE_ADS, tenant)
+    feeds = present_feeds(spark, root, GOOGLE_ADS, tenant, landed=True)
     rows = search_rows(feeds["google_ad_groups"], feeds["google_campaigns"])
     grain = ("date", "campaign", "campaign_id", "ad_group", "_dw_connection", "device", "connection")
     return aggregate_to_grain(rows, grain, _SEARCH_METRICS)
@@ -434,7 +437,7 @@ def google_search_stage(spark: SparkSession, root: str, tenant: Tenant = DEFAULT
 
 def google_shopping_stage(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Product, product-conversion and performance-max campaign rows per day."""
-    feeds = present_feeds(spark, root, GOOGLE_ADS, tenant)
+    feeds = present_feeds(spark, root, GOOGLE_ADS, tenant, landed=True)
     rows = shopping_rows(feeds.get("google_products"), feeds.get("google_campaigns"),
                          feeds.get("google_product_conversions"))
     grain = ("date", "campaign", "ad_group", "_dw_connection", "device", "product", "connection")
@@ -449,7 +452,7 @@ def programmatic_rollup(spark: SparkSession, root: str, tenant: Tenant = DEFAULT
     parts = []
     for name in PROGRAMMATIC:
         p = PARTNER_PLATFORMS[name]
-        feeds = present_feeds(spark, root, p, tenant)
+        feeds = present_feeds(spark, root, p, tenant, landed=True)
         if feeds:
             rows = p.label(feeds, tenant)
             have = set(rows.columns)
@@ -482,3 +485,51 @@ def eligible_impressions_by_campaign(spark: SparkSession, root: str, tenant: Ten
         F.sum("impressions_for_calc_use_only").cast(MONEY).alias("impressions_for_calc_use_only"))
     share = F.col("impressions_for_calc_use_only") / F.nullif(F.col("eligible_impressions"), F.lit(0))
     return s.withColumn("impression_share", share.cast("double"))
+
+
+def stage_walmart(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "walmart")
+
+
+def stage_google_ads(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "google_ads")
+
+
+def stage_tiktok(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "tiktok")
+
+
+def stage_attentive(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "attentive")
+
+
+def stage_dotdash(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "dotdash")
+
+
+def stage_klaviyo(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "klaviyo")
+
+
+def stage_target(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "target")
+
+
+def stage_sizmek(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "sizmek")
+
+
+def stage_spotify(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "spotify")
+
+
+def stage_sprout(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "sprout")
+
+
+def stage_triplelift(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "triplelift")
+
+
+def stage_trade_desk(spark: SparkSession, root: str) -> DataFrame:
+    return partner_stage(spark, root, "trade_desk")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.functions import rules as R
 from adfold.operators.aggregate import MONEY, WHOLE, aggregate_to_grain
-from adfold.plans.feeds import FEEDS, read_feed
+from adfold.plans.feeds import FEEDS, LANDED, read_feed, read_landed_feed
 from adfold.sources.tables import tables_in
 
 _S = "string"
@@ -275,11 +275,17 @@ def stage(labelled: DataFrame, platform: Platform) -> DataFrame:
     return aggregate_to_grain(labelled, platform.grain, platform.metrics).select(*platform.columns)
 
 
-def present_feeds(spark: SparkSession, root: str, platform: Platform, tenant: Tenant = DEFAULT_TENANT
-                  ) -> dict[str, DataFrame]:
-    """The platform's conformed feeds whose raw tables exist under ``root``."""
+def present_feeds(spark: SparkSession, root: str, platform: Platform, tenant: Tenant = DEFAULT_TENANT,
+                  landed: bool = False) -> dict[str, DataFrame]:
+    """The platform's conformed feeds whose raw tables exist under ``root``.
+
+    With ``landed`` also those that share a table with other feeds.
+    """
     present = tables_in(spark, root)
-    return {f: read_feed(spark, root, f, tenant) for f in platform.feeds if FEEDS[f].table in present}
+    found = {f: read_feed(spark, root, f, tenant) for f in platform.feeds if FEEDS[f].table in present}
+    shared = {f: t for t, names in LANDED.items() for f in names if landed and t in present and f not in found}
+    return {f: found[f] if f in found else read_landed_feed(spark, root, f, tenant)
+            for f in platform.feeds if f in found or f in shared}
 
 
 def labelled(platform: Platform, feeds: dict[str, DataFrame], tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
@@ -295,6 +301,16 @@ def stage_job(spark: SparkSession, root: str, name: str, tenant: Tenant = DEFAUL
     return stage(labelled_rows(spark, root, name, tenant), PLATFORMS[name])
 
 
+def social_ads_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Daily social-ad delivery and spend, stacked with purchases and the regions reached."""
+    return stage(FACEBOOK.label(present_feeds(spark, root, FACEBOOK, landed=True), DEFAULT_TENANT), FACEBOOK)
+
+
+def web_purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Daily web sessions and products bought, attributed to engine, tactic and channel."""
+    return stage(ANALYTICS.label(present_feeds(spark, root, ANALYTICS, landed=True), DEFAULT_TENANT), ANALYTICS)
+
+
 def stage_amazon(spark: SparkSession, root: str) -> DataFrame:
     return stage_job(spark, root, "amazon")
 

@@ -60,6 +60,8 @@ GATED = ("spend1000", "spend_ga", "spend_conv", "spend_rev", "clicks_ga", "click
 ENRICHED_COLUMNS = FACT_DIMS + ("tactic_pacing", "insert_date") + tuple(FACT_METRICS) + GATED
 REPORT_COLUMNS = tuple(c for c in ENRICHED_COLUMNS if c != "_dw_connection")
 
+ROLLUP_PLATFORMS = (*PLATFORMS, "google_ads", "walmart", "sprout", "target", "attentive")
+
 REPORT_PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 6, 30))
 
 
@@ -77,16 +79,19 @@ def to_fact_shape(rows: DataFrame) -> DataFrame:
         exprs.append(f"CAST({d if d in have else 'NULL'} AS {t}) AS {d}")
     exprs.append("CAST(insert_date AS date) AS insert_date")
     for m, t in FACT_METRICS.items():
-        src_t = "bigint" if t == WHOLE else MONEY
+        # sums widen by ten digits; up to 18 digits Spark adds decimals as whole numbers
+        src_t = "bigint" if t == WHOLE else MONEY if m == "eligible_impressions" else "decimal(18,7)"
         exprs.append(f"CAST({m if m in have else 'NULL'} AS {src_t}) AS {m}")
     return rows.selectExpr(*exprs)
 
 
 def stacked_rows(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT,
                  platforms: tuple[str, ...] | None = None,
-                 sources: dict[str, DataFrame] | None = None) -> DataFrame:
+                 sources: dict[str, DataFrame] | None = None, landed: bool = False) -> DataFrame:
     """Labelled rows of every platform with a feed present, stacked by column name (no shuffle).
 
+    ``landed`` includes the feeds that share a table with others.
+
     ``sources`` optionally replaces the raw tables under ``root`` (table name ->
     DataFrame), e.g. a version of the feeds loaded before a cut-off.
     """
@@ -98,7 +103,7 @@ def stacked_rows(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT
             feeds = {f: conformed(sources[FEEDS[f].table], f, tenant) for f in p.feeds
                      if FEEDS[f].table in sources}
         else:
-            feeds = present_feeds(spark, root, p, tenant)
+            feeds = present_feeds(spark, root, p, tenant, landed)
         if feeds:
             parts.append(to_fact_shape(p.label(feeds, tenant)))
     out = parts[0]
@@ -190,9 +195,8 @@ def all_platforms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def platform_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Stack of the platform-feed models; of these, the warehouse holds feeds for the
-    marketplace, grocery, search, social and web-analytics models."""
-    return canonical_fact(stacked_rows(spark, root, platforms=tuple(PLATFORMS)))
+    """Stack of the ten platform-feed models, as far as their feeds are present."""
+    return canonical_fact(stacked_rows(spark, root, platforms=ROLLUP_PLATFORMS))
 
 
 def enrich_fact(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
@@ -216,6 +220,13 @@ def cross_channel_report(spark: SparkSession, root: str, tenant: Tenant = DEFAUL
     return publish(build_report(spark, root, tenant), "cross_channel_report", out_root)
 
 
+def all_feeds_report(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT,
+                     out_root: str | None = None) -> DataFrame:
+    """The report over all platforms, those included whose feeds share a table; published as ``all_feeds_report``."""
+    rows = enrich(stacked_rows(spark, root, tenant, landed=True)).select(*REPORT_COLUMNS)
+    return publish(rows, "all_feeds_report", out_root)
+
+
 def report_for_period(spark: SparkSession, root: str, start: dt.date = REPORT_PERIOD[0],
                       end: dt.date = REPORT_PERIOD[1]) -> DataFrame:
     """Report rows dated within [start, end]; gates still decided over all history."""
@@ -278,56 +289,7 @@ def source_freshness(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TE
                      tenant, as_of)
 
 
-
-# ----------------------------------------------------- SQL statements (DuckDB)
-def _layers() -> str:
-    from pathlib import Path
-    return Path(__file__).with_name("marketing_layers.sql").read_text()
-
-
-def layered_sql(select: str) -> str:
-    """A DuckDB statement: the layered marketing CTEs followed by ``select``."""
-    return "WITH\n" + _layers() + "\n" + select
-
-
-_PERIOD_COLS = ("date, tactic_pacing, spend, spend_ga, spend_conv, spend_rev, clicks, clicks_ga, "
-                "clicks_conv, impressions, sessions, engine, connection, campaign")
-
-REPORT_SQL = {
-    "feed_amazon_campaigns": layered_sql("SELECT * FROM feed_amazon_campaigns"),
-    "feed_instacart_campaigns": layered_sql("SELECT * FROM feed_instacart_campaigns"),
-    "feed_bing_ads": layered_sql("SELECT * FROM feed_bing_ads"),
-    "feed_facebook_ads": layered_sql("SELECT * FROM feed_facebook_ads"),
-    "feed_ga_sessions": layered_sql("SELECT * FROM feed_ga_sessions"),
-    "stage_amazon": layered_sql("SELECT * FROM stage_amazon"),
-    "stage_instacart": layered_sql("SELECT * FROM stage_instacart"),
-    "stage_bing": layered_sql("SELECT * FROM stage_bing"),
-    "stage_facebook": layered_sql("SELECT * FROM stage_facebook"),
-    "stage_analytics": layered_sql("SELECT * FROM stage_analytics"),
-    "all_platforms": layered_sql("SELECT * FROM all_platforms"),
-    "platform_rollup": layered_sql("SELECT * FROM all_platforms"),
-    "enrich_fact": layered_sql("SELECT * FROM enrich_fact"),
-    "cross_channel_report": layered_sql("SELECT * EXCLUDE (_dw_connection) FROM enrich_fact"),
-    "report_for_period": layered_sql(
-        f"SELECT {_PERIOD_COLS} FROM enrich_fact WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'"),
-    "pacing_daily_totals": layered_sql(
-        "SELECT date, tactic_pacing, channel, CAST(sum(spend) AS DECIMAL(28,7)) AS spend,"
-        " CAST(sum(impressions) AS DECIMAL(28,7)) AS impressions, CAST(sum(clicks) AS DECIMAL(28,7)) AS clicks,"
-        " CAST(sum(sessions) AS BIGINT) AS sessions,"
-        " CAST(sum(conversions_platform) AS DECIMAL(28,7)) AS conversions_platform,"
-        " CAST(sum(revenue_platform) AS DECIMAL(28,7)) AS revenue_platform,"
-        " CAST(sum(spend_ga) AS DECIMAL(28,7)) AS spend_ga, CAST(sum(spend_conv) AS DECIMAL(28,7)) AS spend_conv"
-        " FROM enrich_fact GROUP BY date, tactic_pacing, channel"),
-    "pacing_group": layered_sql("SELECT DISTINCT tactic, connection, engine, channel, tactic_pacing FROM paced"),
-    "coverage_totals": layered_sql(
-        "SELECT 'engine' AS scope, engine AS value, CAST(sum(sessions) AS DECIMAL(28,7)) AS total,"
-        " CAST(NULL AS DECIMAL(28,7)) AS revenue_total, coalesce(sum(sessions) > 0, false) AS gate_open"
-        " FROM regrouped GROUP BY engine"
-        " UNION ALL SELECT 'connection', connection, CAST(sum(conversions_platform) AS DECIMAL(28,7)),"
-        " CAST(sum(revenue_platform) AS DECIMAL(28,7)), coalesce(sum(conversions_platform) > 0, false)"
-        " FROM regrouped GROUP BY connection"),
-}
-
+# The freshness result as SQL (DuckDB)
 SOURCE_FRESHNESS_SQL = """
 WITH m AS (
   SELECT 'market_campaigns' AS source, (SELECT max(insert_date) FROM market_campaigns WHERE client = 'fernleaf') AS max_loaded_at
@@ -358,14 +320,3 @@ def monthly_rollup(rep: DataFrame) -> DataFrame:
 
 def report_by_month(spark: SparkSession, root: str) -> DataFrame:
     return monthly_rollup(cross_channel_report(spark, root))
-
-
-REPORT_SQL["report_by_month"] = layered_sql(
-    "SELECT date_trunc('month', date)::DATE AS month, engine, channel, tactic_pacing,"
-    " CAST(sum(spend) AS DECIMAL(28,7)) AS spend, CAST(sum(impressions) AS DECIMAL(28,7)) AS impressions,"
-    " CAST(sum(clicks) AS DECIMAL(28,7)) AS clicks, CAST(sum(sessions) AS BIGINT) AS sessions,"
-    " CAST(sum(conversions_platform) AS DECIMAL(28,7)) AS conversions_platform,"
-    " CAST(sum(revenue_platform) AS DECIMAL(28,7)) AS revenue_platform,"
-    " CAST(sum(spend_ga) AS DECIMAL(28,7)) AS spend_ga, CAST(sum(spend_conv) AS DECIMAL(28,7)) AS spend_conv,"
-    " CAST(sum(spend_rev) AS DECIMAL(28,7)) AS spend_rev"
-    " FROM enrich_fact GROUP BY ALL")

@@ -1,13 +1,12 @@
 """Config files: JSON arrays of records, one file per (table, batch).
 
 Each committed file is a row ``(path, body, committed_at)`` whose ``body`` is a
-JSON array of objects, under ``.../input/<table_name>/<file>.json``. Parsing uses
-Spark's ``VARIANT`` type, which keeps numbers exact (``1.50`` equals ``1.5``),
-stores object keys sorted, and rejects malformed or truncated text, so two
-records can be compared by their ``to_json`` text regardless of key order or
-white space.
+JSON array of objects, under ``.../input/<table_name>/<file>.json``. One strict
+parser serves every job. It rejects text after the array and gives each record a
+canonical text: keys sorted at every depth, no white space, numbers by their exact
+decimal value (``1e2`` is ``100``, ``1.50`` is ``1.5``). So records can be compared
+as text.
 
-A file is valid when its body is one JSON array whose elements are all objects.
 Invalid files yield no records; :func:`invalid_files` lists them with a reason
 so they can be quarantined rather than silently skipped.
 """
@@ -15,6 +14,7 @@ so they can be quarantined rather than silently skipped.
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,14 +23,67 @@ from pyspark.sql import functions as F
 SHEET_TABLE = "sheet_sources"
 
 
+def _number(value: Decimal) -> str:
+    """A decimal as JSON text, without an exponent unless that would take hundreds of digits."""
+    sign, digits, exponent = value.as_tuple()
+    text = "".join(map(str, digits)).lstrip("0")
+    exponent += len(text) - len(text.rstrip("0"))
+    text = text.rstrip("0")
+    if not text:
+        return "0"
+    if 0 <= exponent <= 400:
+        text += "0" * exponent
+    elif -400 <= exponent < 0:
+        text = text.rjust(1 - exponent, "0")
+        text = f"{text[:exponent]}.{text[exponent:]}"
+    else:
+        text += f"e{exponent}"
+    return "-" * sign + text
+
+
+def _canonical(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_canonical(k)}:{_canonical(value[k])}" for k in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_canonical, value)) + "]"
+    if isinstance(value, Decimal):
+        return _number(value)
+    text = json.dumps(value, ensure_ascii=False)
+    # half of a surrogate pair has no UTF-8 form and stays escaped
+    return text if text.isascii() or not any("\ud800" <= c <= "\udfff" for c in text) else json.dumps(value)
+
+
+def _load(text: str | None):
+    """The value of a JSON text with exact numbers; raises ValueError if it isn't one."""
+    def reject(name: str):
+        raise ValueError(name)
+
+    try:
+        return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=reject)
+    except (TypeError, RecursionError, ArithmeticError) as e:
+        raise ValueError(str(e)) from e
+
+
+def _read_bodies(bodies: pd.Series) -> pd.DataFrame:
+    """Per body the reason why it is invalid, or the canonical text of each record."""
+    def read(body: str | None) -> tuple[str | None, list[str] | None]:
+        try:
+            records = _load(body)
+        except ValueError:
+            return "not valid JSON", None
+        if not isinstance(records, list):
+            return "not a JSON array", None
+        if not all(isinstance(x, dict) for x in records):
+            return "an element is not a JSON object", None
+        return None, [_canonical(x) for x in records]
+
+    return pd.DataFrame([read(b) for b in bodies], columns=["reason", "records"])
+
+
 def _parsed(files: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("body"))
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    all_objects = F.forall(arr, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
-    reason = (F.when(v.isNull(), F.lit("not valid JSON"))
-              .when(arr.isNull(), F.lit("not a JSON array"))
-              .when(~all_objects, F.lit("an element is not a JSON object")))
-    return files.select("*", arr.alias("_records"), reason.alias("reason"))
+    read = F.pandas_udf(_read_bodies, "reason string, records array<string>")
+    return files.withColumn("_read", read("body")).select(
+        *files.columns, F.col("_read.records").alias("_records"), F.col("_read.reason").alias("reason"))
 
 
 def invalid_files(files: DataFrame) -> DataFrame:
@@ -53,20 +106,29 @@ def read_records(files: DataFrame) -> DataFrame:
     """One row per element of each valid file.
 
     Columns: ``path``, ``committed_at``, ``table_name``, ``position`` (0-based),
-    ``item_key``, ``record`` (canonical JSON text: keys sorted, no white space,
-    exact numbers) and ``value`` (the element as ``VARIANT``).
+    ``item_key`` and ``record`` (canonical JSON text).
     """
     ok = _parsed(files).where(F.col("reason").isNull())
-    exploded = ok.select("path", "committed_at", F.posexplode("_records").alias("position", "value"))
-    t = table_of(F.col("path"))
+    exploded = ok.select("path", "committed_at", F.posexplode("_records").alias("position", "record"))
+    t, value = table_of(F.col("path")), F.try_parse_json("record")
     return exploded.select(
         "path", "committed_at", t.alias("table_name"), F.col("position").cast("int").alias("position"),
-        item_key(t, F.col("value")).alias("item_key"), F.to_json("value").alias("record"), "value")
+        item_key(t, value).alias("item_key"), "record")
+
+
+def _canonical_docs(docs: pd.Series) -> pd.Series:
+    def text(doc: str | None) -> str | None:
+        try:
+            return _canonical(_load(doc))
+        except ValueError:
+            return None
+
+    return docs.map(text)
 
 
 def canonical_json(doc: Column) -> Column:
-    """Canonical text of a JSON document: keys sorted at every depth, no white space."""
-    return F.to_json(F.try_parse_json(doc))
+    """Canonical text of a JSON document, NULL if it isn't valid."""
+    return F.pandas_udf(_canonical_docs, "string")(doc)
 
 
 def _ndjson_lines(bodies: pd.Series) -> pd.Series:
@@ -101,12 +163,24 @@ def ndjson_rows(files: DataFrame, key: Column) -> DataFrame:
         "key", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
 
 
-def write_ndjson_files(rows: DataFrame, key_col: str, out_dir: str) -> None:
-    """Write one newline-delimited text file per ``key_col`` value under ``out_dir``.
+def write_ndjson_files(rows: DataFrame, key_col: str, empty: list[str], out_dir: str) -> None:
+    """Write one newline-delimited text file ``<out_dir>/<key>`` per ``key_col`` value.
 
-    Rows are shuffled by key so each key's lines land in one task, and sorted by
-    line number inside it; each key becomes a folder ``<key_col>=<value>`` holding
-    exactly one text file.
+    ``empty`` names files without lines. Each key's lines are written by one task, in
+    order, to a folder of this run; then every file is moved to its own name.
     """
+    spark, staged = rows.sparkSession, f"{out_dir}/_staged"
     (rows.repartition(key_col).sortWithinPartitions(key_col, "line_number")
-     .select(key_col, "line").write.mode("errorifexists").partitionBy(key_col).text(out_dir))
+     .select(F.hex(key_col).alias("key"), "line").write.mode("errorifexists").partitionBy("key").text(staged))
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = new(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in fs.listStatus(new(staged)):
+        if folder.isDirectory():
+            key = bytes.fromhex(folder.getPath().getName().removeprefix("key=")).decode()
+            part = next(f.getPath() for f in fs.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-"))
+            target = new(out_dir, key)
+            fs.mkdirs(target.getParent())
+            fs.rename(part, target)
+    for key in empty:
+        fs.create(new(out_dir, key)).close()
+    fs.delete(new(staged), True)

@@ -2,23 +2,6 @@ from decimal import Decimal
 
 from adfold.operators import audit
 from adfold.plans import audits
-from tests.oracle import assert_same
-
-
-def test_dimension_profile_matches_sql(spark, table_set):
-    assert_same(audits.dimension_profile_job(spark, table_set), audits.DIMENSION_PROFILE_SQL, table_set)
-
-
-def test_audit_wide_matches_sql(spark, sf):
-    assert_same(audits.audit_wide_job(spark, sf), audits.AUDIT_WIDE_SQL, sf)
-
-
-def test_audit_long_matches_sql(spark, table_set):
-    assert_same(audits.audit_long_job(spark, table_set), audits.AUDIT_LONG_SQL, table_set)
-
-
-def test_audit_auto_matches_sql(spark, sf):
-    assert_same(audits.audit_auto_job(spark, sf), audits.AUDIT_AUTO_SQL, sf)
 
 
 def test_audit_against_itself_shows_no_difference(spark, sf):

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 from decimal import Decimal
 
@@ -126,3 +127,39 @@ def test_sync_run_summary_counts(spark, root):
     bad = sum(1 for f in ref.load(root, "config_files") if ref.parse(f["body"]) is None)
     assert got == {"changed_records": len(ch), "new_records": sum(1 for v in ch.values() if v[1]),
                    "invalid_files": bad}
+
+
+def _files(spark, *bodies, table="connectors"):
+    rows = [(f"script/input/{table}/{i}.json", b, dt.datetime(2024, 12, 1 + i)) for i, b in enumerate(bodies)]
+    return spark.createDataFrame(rows, "path string, body string, committed_at timestamp_ntz")
+
+
+def test_one_strict_parser(spark):
+    # corrupt files made up for the test
+    files = _files(spark, '[{"id":"a"}] garbage', '[{"id":"a"}][{"id":"b"}]', '[{"id":"a","n":NaN}]', '{"id":"a"}', "[1]", None, "[]",
+                   '[{"n":1e2,"id":"ä","m":{"z":-0.0,"y":[1.50,12345678901234567890123456789012345678901.10]}}]')
+    reasons = {r.path[-6]: r.reason for r in cf.invalid_files(files).collect()}
+    assert sorted(reasons) == list("012345")
+    (record,) = cf.read_records(files).collect()
+    assert record.record == '{"id":"ä","m":{"y":[1.5,12345678901234567890123456789012345678901.1],"z":0},"n":100}'
+    assert record.item_key == "ä"
+
+
+def test_only_the_newest_record_of_a_key_counts(spark):
+    items = spark.createDataFrame([("connectors", "a", '{"id":"a","v":1}')], "table_name string, item_key string, doc string")
+    records = cf.read_records(_files(spark, '[{"id":"a","v":2}]', '[{"id":"a","v":3}]', '[{"id":"b"}]'))
+    once, changes = cs.sync(records, items)
+    assert {(r.item_key, r.record, r.is_new) for r in changes.collect()} == {("a", '{"id":"a","v":3}', False), ("b", '{"id":"b"}', True)}
+    twice, changes = cs.sync(records, once)
+    assert changes.count() == 0 and sorted(twice.collect()) == sorted(once.collect())
+    restated = cf.read_records(_files(spark, '[{"id":"a","v":2}]', '[{"v":1.0,"id":"a"}]'))
+    assert cs.sync(restated, items)[1].count() == 0
+
+
+def test_files_land_under_their_prefix(spark, tmp_path):
+    files = _files(spark, '[{"id":"a","n":1.50},{"id":"é"}]', "[]", "[{]")
+    files.write.parquet(f"{tmp_path}/in/config_files.parquet")
+    cs.publish_changed(spark, f"{tmp_path}/in", out_root=f"{tmp_path}/out")
+    (run,) = (tmp_path / "out/config_published").iterdir()
+    found = {str(f.relative_to(run)): f.read_text() for f in run.rglob("*.json") if not f.name.startswith(".")}
+    assert found == {"v_internal_connectors/0.json": '{"id":"a","n":1.5}\n{"id":"\\u00e9"}\n', "v_internal_connectors/1.json": ""}

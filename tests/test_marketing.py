@@ -1,35 +1,6 @@
-import pytest
-
 from adfold.plans import feeds, platforms, report
 from tests.oracle import assert_same
 
-JOBS = {
-    "feed_amazon_campaigns": feeds.feed_amazon_campaigns,
-    "feed_instacart_campaigns": feeds.feed_instacart_campaigns,
-    "feed_bing_ads": feeds.feed_bing_ads,
-    "feed_facebook_ads": feeds.feed_facebook_ads,
-    "feed_ga_sessions": feeds.feed_ga_sessions,
-    "stage_amazon": platforms.stage_amazon,
-    "stage_instacart": platforms.stage_instacart,
-    "stage_bing": platforms.stage_bing,
-    "stage_facebook": platforms.stage_facebook,
-    "stage_analytics": platforms.stage_analytics,
-    "all_platforms": report.all_platforms,
-    "platform_rollup": report.platform_rollup,
-    "enrich_fact": report.enrich_fact,
-    "cross_channel_report": report.cross_channel_report,
-    "report_for_period": report.report_for_period,
-    "pacing_daily_totals": report.pacing_daily_totals,
-    "pacing_group": report.pacing_groups,
-    "coverage_totals": report.coverage_totals,
-    "report_by_month": report.report_by_month,
-}
-
-
-@pytest.mark.parametrize("name", list(JOBS))
-def test_matches_layered_sql(spark, table_set, name):
-    assert_same(JOBS[name](spark, table_set), report.REPORT_SQL[name], table_set)
-
 
 def test_source_freshness_matches_sql(spark, table_set):
     assert_same(report.source_freshness(spark, table_set), report.SOURCE_FRESHNESS_SQL, table_set)

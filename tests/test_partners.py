@@ -152,3 +152,32 @@ def test_programmatic_rollup(spark, root):
     rows = partners.programmatic_rollup(spark, root).collect()
     assert {r.engine for r in rows} == {"Dotdash", "Triplelift"}
     assert all(r.clicks_ga == r.clicks for r in rows)
+
+
+def test_feeds_without_a_date_filter_keep_rows_without_a_date(spark, tmp_path):
+    rows = [_base(day=D, message_name="m", delivered=10), _base(day=None, message_name="m", delivered=7)]
+    _write(spark, str(tmp_path), "attentive_sms", rows)
+    _write(spark, str(tmp_path), "triplelift_reporting", [_base(report_date=None, publisher="p", views=5)])
+    assert {r.date: r.impressions for r in partners.stage_attentive(spark, str(tmp_path)).collect()} == {D: 10, None: 7}
+    (row,) = partners.programmatic_rollup(spark, str(tmp_path)).where("spend > 0").collect()
+    assert row.date is None and row.spend == 5 * partners.RATE_PER_VIEW
+
+
+def test_every_platform_feed_present_is_in_the_rollup(spark, tmp_path):
+    _write(spark, str(tmp_path), "target_campaigns", [_base(campaign="c", impressions=4, clicks=1, units=2, spend=1.25, sales=3.5)])
+    _write(spark, str(tmp_path), "google_ad_groups", [_base(campaign="c", campaign_id="1", impressions=3)])
+    (row,) = report.platform_rollup(spark, str(tmp_path)).collect()
+    assert (row.engine, row.impressions, row.clicks, row.spend) == ("Target", 4, 1, Decimal("1.2500000"))
+
+
+def test_feeds_that_share_a_table(spark, tmp_path):
+    schema = ("feed string, client string, report_date date, insert_date timestamp_ntz, campaign string, impressions long, clicks long,"
+              " units long, spend double, sales double, line_item string, creative string, ad_server_impressions long,"
+              " ad_server_clicks long")
+    rows = [("retailer_campaigns", "fernleaf", D, T, "c", 4, 1, 2, 1.25, 3.5, None, None, None, None),
+            ("audio_ads", "fernleaf", D, T, "s", None, None, None, 2.5, None, "l", "x", 9, 3),
+            ("audio_ads", "other", D, T, "s", None, None, None, 2.5, None, "l", "x", 9, 3)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/partner_feeds.parquet")
+    (target,), (spotify,) = (f(spark, str(tmp_path)).collect() for f in (partners.stage_target, partners.stage_spotify))
+    assert (target.campaign, target.impressions, target.spend) == ("c", 4, Decimal("1.2500000"))
+    assert (spotify.campaign, spotify.ad_group, spotify.impressions, spotify.spend) == ("s", "l", 9, Decimal("2.5000000"))
