@@ -44,18 +44,30 @@ def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray], np.nda
     return np.concatenate(grams), [at + n for n, at in enumerate(starts)], sizes
 
 
+def _packed(numbers: np.ndarray, width: int = 8) -> bytes:
+    """The lowest ``width`` bytes of whole numbers: all first bytes, then all second ones and so on.
+
+    Most numbers are small or ascend, so that some of these rows hardly change and compress well in the shuffle.
+    """
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(data: pa.Scalar, width: int = 8) -> np.ndarray:
+    rows = np.frombuffer(data.as_buffer(), np.uint8).reshape(width, -1)
+    numbers = np.zeros((rows.shape[1], 8), np.uint8)
+    numbers[:, :width] = rows.T
+    return numbers.view("<u8").ravel()
+
+
 def _request(buckets: int):
-    # With the bucket's number, 40 bits tell n-grams apart. As they ascend, they are written
-    # as all first bytes, all second bytes and so on, which compress well in the shuffle.
+    # With the bucket's number, 40 bits tell n-grams apart
     drop = _U(24 - min(24, buckets.bit_length() - 1))
 
     def request(chunk: pa.Table) -> pa.Table:
         distinct, counts = np.unique(_grams(chunk["text"])[0], return_counts=True)
         used, begin = np.unique((distinct >> _U(32)) * _U(buckets) >> _U(32), return_index=True)
         begin = np.append(begin, len(distinct))
-        codes = (distinct >> drop).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-        counts = counts.astype("<u4")
-        rows = [(codes[a:b].T.tobytes(), counts[a:b].tobytes()) for a, b in zip(begin, begin[1:])]
+        rows = [(_packed(distinct[a:b] >> drop, 5), _packed(counts[a:b])) for a, b in zip(begin, begin[1:])]
         codes, counts = zip(*rows) if rows else ((), ())
         return pa.table({"bucket": pa.array(used.astype(np.int64)), "chunk": pa.array([chunk["chunk"][0].as_py()] * len(used), pa.int32()),
                          "grams": pa.array(codes, pa.binary()), "counts": pa.array(counts, pa.binary())})
@@ -65,17 +77,15 @@ def _request(buckets: int):
 
 def _add_up(bucket: pa.Table) -> pa.Table:
     """Replace the counts in each request by what all other requests have in addition, most often nothing."""
-    grams = [np.frombuffer(x.as_buffer(), np.uint8).reshape(5, -1).T for x in bucket["grams"]]
-    codes = np.zeros((sum(map(len, grams)), 8), np.uint8)
-    codes[:, :5] = np.concatenate(grams)
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in bucket["counts"]])
-    _, which = np.unique(codes.view("<u8").ravel(), return_inverse=True)
-    others = (np.bincount(which, counts)[which] - counts).astype("<f4")
+    grams = [_unpacked(x, 5) for x in bucket["grams"]]
+    counts = np.concatenate([_unpacked(x) for x in bucket["counts"]]).astype(np.int64)
+    _, which = np.unique(np.concatenate(grams), return_inverse=True)
+    others = (np.bincount(which, counts)[which] - counts).astype(np.int64)
     ends = np.cumsum([len(g) for g in grams])
     parts = [others[e - len(g):e] for g, e in zip(grams, ends)]
     return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"], "n": pa.array([len(g) for g in grams]),
                      "shared": pa.array([np.packbits(x > 0).tobytes() for x in parts], pa.binary()),
-                     "others": pa.array([x[x > 0].tobytes() for x in parts], pa.binary())})
+                     "others": pa.array([_packed(x[x > 0]) for x in parts], pa.binary())})
 
 
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -84,7 +94,7 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     totals, at = totals.astype(float), 0
     for shared, others, n in zip(*(answers.sort_by("bucket")[c] for c in ("shared", "others", "n"))):
         shared = np.unpackbits(np.frombuffer(shared.as_buffer(), np.uint8), count=n.as_py()).view(bool)
-        totals[at:at + len(shared)][shared] += np.frombuffer(others.as_buffer(), "<f4")
+        totals[at:at + len(shared)][shared] += _unpacked(others)
         at += len(shared)
     totals = np.split(totals[which], np.cumsum([len(x) for x in last_word])[:-1])  # by the length of n-grams
     shorter = totals[0]
