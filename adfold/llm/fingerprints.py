@@ -77,13 +77,13 @@ def beside_next(docs: DataFrame) -> DataFrame:
     cuts = sorted(set(docs.select("doc_id").stat.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)))
     edges = [-float("inf"), *(cuts or [0.0]), float("inf")]
     ranged = Bucketizer(splits=edges, inputCol="key", outputCol="range").transform(
-        docs.withColumn("key", F.col("doc_id").cast("double"))).drop("key")
+        docs.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float("inf"))))).drop("key")
     heads = sorted(ranged.groupBy("range").agg(F.max("doc_id")).collect())
     follows = [(r, head, heads[(i + 1) % len(heads)][0]) for i, (r, head) in enumerate(heads)]
     lent = docs.sparkSession.createDataFrame(follows, "range double, head long, lent_to double")
     place = F.struct(F.col("range"), F.lit(False).alias("borrowed"))
     also = F.struct(F.col("lent_to").alias("range"), F.lit(True).alias("borrowed"))
-    places = F.when(F.col("doc_id") == F.col("head"), F.array(place, also)).otherwise(F.array(place))
+    places = F.when(F.col("doc_id").eqNullSafe(F.col("head")), F.array(place, also)).otherwise(F.array(place))
     return ranged.join(F.broadcast(lent), "range").select("doc_id", "text", F.inline(places)).repartition(
         parts, "range").sortWithinPartitions("range", "borrowed", F.desc("doc_id"), "text")
 
@@ -115,8 +115,8 @@ def compare_fingerprints(docs: DataFrame) -> DataFrame:
     by descending doc_id (the last one's next is the first). Returns doc_id,
     n_chars, edited_sha256, fingerprint, edited_fingerprint, and the share of the
     text that the edited version and the next document have too. Null texts count
-    as empty; rows with the same doc_id follow each other by text; an empty table
-    gives an empty result; other columns are ignored.
+    as empty; rows with the same doc_id follow each other by text, rows without one come
+    last; an empty table gives an empty result; other columns are ignored.
     """
     return beside_next(docs.select("doc_id", "text")).mapInArrow(
         _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "

@@ -84,11 +84,13 @@ def mix(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS, seed:
 def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as ``plan`` (from ``mix``) says, with all its columns.
 
-    A cut repetition has the document's first words. ``docs`` must have each doc_id once.
+    A cut repetition has the document's first words. Rows that share a doc_id, or
+    have none, are each taken as often as the one of them that is taken most.
     """
-    plan = plan.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"), F.col("part").alias("_part"))
+    plan = plan.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.struct("copies", "part")).alias("_most")).select(
+        "_id", F.col("_most.copies").alias("_copies"), F.col("_most.part").alias("_part"))
     number = F.explode(F.sequence(F.lit(1), F.col("_copies") + (F.col("_part") > 0).cast("long")))
-    rows = docs.join(plan, docs["doc_id"] == plan["_id"]).where("_copies > 0 or _part > 0").withColumn("_number", number)
+    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"])).where("_copies > 0 or _part > 0").withColumn("_number", number)
     first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), 1, F.col("_part").cast("int")), " ")
     rows = rows.withColumn("text", F.when(F.col("_number") > F.col("_copies"), first_words).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

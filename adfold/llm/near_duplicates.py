@@ -146,8 +146,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
     Null texts count as empty. Rows that repeat a doc_id are one document if
-    their texts agree. An empty table gives an empty result. Other columns of
-    ``docs`` are ignored.
+    their texts agree. A row without a doc_id names no group: it is kept unless its
+    words equal those of a row with one. An empty table gives an empty result.
+    Other columns of ``docs`` are ignored.
     """
     docs = docs.select("doc_id", "text")
     sketches = materialize(docs.mapInArrow(
@@ -177,7 +178,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         *same, F.coalesce("component", "class").alias("component"))
     found = sketches.select("doc_id", *same).join(named, same, "left")
     component = F.coalesce("component", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    kept = F.coalesce(component.isNull() | (component == F.col("doc_id")), F.lit(False))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -186,6 +188,10 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest doc_id of its group, with all their columns."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """The rows of ``docs`` whose document has the smallest doc_id of its group, with all their columns.
+
+    Rows without a doc_id can't be told apart and all stay.
+    """
+    ids = near_duplicates(docs).groupBy(F.col("doc_id").alias("gone_id")).agg(F.bool_or("kept").alias("kept"))
+    gone = ids.where("not kept")
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")

@@ -53,3 +53,11 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(4, "b"), (4, "a"), (4, "a"), (1, "c")], "doc_id long, text string")
     assert compare_fingerprints(docs).count() == 4
     assert compare_fingerprints(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_come_last(spark):
+    docs = spark.createDataFrame([(None, "last"), (4, "b"), (1, "c")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_chars, r.edited_sha256) for r in compare_fingerprints(docs).collect()}
+    assert got == {4: (1, hashlib.sha256(b"b").hexdigest()), 1: (1, hashlib.sha256(b"c").hexdigest()),
+                   None: (4, hashlib.sha256(b"lab").hexdigest())}
+    assert compare_fingerprints(docs.where("doc_id is null")).count() == 1

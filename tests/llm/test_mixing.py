@@ -61,6 +61,13 @@ def test_taken_documents_have_the_planned_words(mixed):
     assert all(got[r.doc_id] == r.taken for r in plan.collect() if r.doc_id != 1001)
 
 
+def test_rows_that_share_an_id_are_taken_alike(spark):
+    docs = spark.createDataFrame([(1, "a", "one two")] * 3 + [(None, "a", "one two")] * 2 + [(2, "a", "one two")],
+                                 "doc_id long, source string, text string")
+    rows = take(docs, mix(docs, cyclic_weights(docs)))
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mix(docs, cyclic_weights(docs)).count() == 0
