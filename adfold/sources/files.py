@@ -22,6 +22,7 @@ import posixpath
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,23 +31,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adfold.operators.joins import bounded
 from adfold.sources.snapshots import materialize
 
 MANIFEST_NAME = "gsheet_config.txt"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_ROWS_AT_ONCE = 10_000  # decoded rows handed to Spark at a time
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
 # ------------------------------------------------------------------- CSV
-def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType | str | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Headered CSV files as one table, with ``_source_file`` naming each row's file.
 
     Types are inferred when no schema is given (an extra pass over the data;
     declare the schema for large inputs). Quoted fields may contain the
-    delimiter, quotes (doubled) and line breaks.
+    delimiter and quotes (doubled), and line breaks if ``multi_line`` is set. A
+    large file is then read by one task instead of many.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(paths)
     return df.withColumn("_source_file", F.col("_metadata.file_path"))
@@ -96,59 +99,60 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-_CELLS = T.StructType([T.StructField("path", T.StringType()), T.StructField("row_number", T.IntegerType()),
-                       T.StructField("cells", T.ArrayType(T.StringType())),
-                       T.StructField("error", T.StringType())])
+def column_names(header: list[str | None], width: int) -> list[str]:
+    """A name for each of ``width`` columns: ``_c<position>`` for a blank header, a number added to a repeated one."""
+    names: list[str] = []
+    taken: set[str] = set()
+    for i in range(width):
+        first = (header[i] if i < len(header) else None) or ""
+        name = first = first if first.strip() else f"_c{i}"
+        n = 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{first}_{n}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "names", "cells", "error"]
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
-                for i, cells in enumerate(first_sheet_rows(bytes(content)), start=1):
-                    out.append((path, i, cells, None))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, StopIteration, AttributeError) as e:
-                out.append((path, None, None, f"not a readable workbook: {type(e).__name__}"))
-        yield pd.DataFrame(out, columns=["path", "row_number", "cells", "error"])
-
-
-def workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """``(path, row_number, cells, error)`` for every row of every workbook's first sheet."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    return files.mapInPandas(_decode, _CELLS)
+                rows = first_sheet_rows(bytes(content))
+            except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, StopIteration, AttributeError,
+                    RuntimeError) as e:
+                yield pd.DataFrame([(path, None, None, f"not a readable workbook: {type(e).__name__}")], columns=columns)
+                continue
+            names = column_names(rows[0] if rows else [], max(map(len, rows), default=0))
+            yield pd.DataFrame([(path, names, None, None)], columns=columns)
+            for at in range(1, len(rows), _ROWS_AT_ONCE):
+                cells = [(path, None, dict(zip(names, row)), None) for row in rows[at:at + _ROWS_AT_ONCE]]
+                yield pd.DataFrame(cells, columns=columns)
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx",
-                   schema: T.StructType | None = None) -> DataFrame:
-    """First sheet of every matching workbook as one table (first row as header).
+                   schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
+    """First sheet of every matching workbook as one table (first row as header), and the workbooks that can't be read.
 
     Workbooks are decoded once into a materialised table. Columns are the union
-    of the workbooks' headers in order of first appearance (the headers, one
-    short list per file, are the only thing brought to the driver); a column a
-    workbook lacks is NULL. Values are text unless ``schema`` declares types.
-    ``_source_file`` names each row's file.
+    of the workbooks' headers in order of first appearance, workbooks by path; a
+    column a workbook lacks is NULL. Columns with a blank or repeated header are
+    kept under a name of their own (``column_names``). Values are text unless
+    ``schema`` declares types. ``_source_file`` names each row's file. The second
+    table, ``(path, reason)``, has a row for each unreadable workbook.
     """
-    # decode once; the header lookup and the data rows both read the decoded cells
-    cells = materialize(workbook_cells(spark, path, glob).where(F.col("error").isNull()), "workbook_cells")
-    headers = cells.where(F.col("row_number") == 1).select("path", F.col("cells").alias("header"))
-    names: list[str] = []
-    for (header,) in headers.select("header").distinct().collect():
-        for h in header:
-            if h is not None and h not in names:
-                names.append(h)
-    # one header row per workbook: broadcast after a size check, so a very large
-    # workbook's rows are never gathered on one join key
-    body = cells.where(F.col("row_number") > 1).join(bounded(headers), "path")
-    by_name = F.map_from_arrays(
-        F.transform("header", lambda h, i: F.coalesce(h, F.concat(F.lit("_c"), i.cast("string")))),
-        F.transform("header", lambda h, i: F.get(F.col("cells"), i)))
-    rows = body.select("path", by_name.alias("m"))
-    cols = [F.element_at("m", F.lit(n)).alias(n) for n in names]
-    out = rows.select(*cols, F.col("path").alias("_source_file"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    decoded = materialize(files.mapInPandas(
+        _decode, "path string, names array<string>, cells map<string,string>, error string"), "workbook_cells")
+    found = decoded.select("path", F.posexplode("names").alias("position", "name")).groupBy("name").agg(
+        F.min(F.struct("path", "position")).alias("first")).sort("first").collect()
+    columns = [F.element_at("cells", F.lit(r["name"])).alias(r["name"]) for r in found]
+    out = decoded.where(F.col("cells").isNotNull()).select(*columns, F.col("path").alias("_source_file"))
     if schema is not None:
         out = out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "_source_file")
-    return out
+    return out, decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
 
 
 # ----------------------------------------------------------- sheet exports
@@ -192,7 +196,7 @@ def read_sheet_exports(spark: SparkSession, manifest_path: str, exports_dir: str
         if m.name in tables:
             failures.append((path, f"table name {m.name} listed twice"))
             continue
-        tables[m.name] = read_csv(spark, path)
+        tables[m.name] = read_csv(spark, path, multi_line=True)
     return tables, spark.createDataFrame(failures, "path string, reason string")
 
 
@@ -220,12 +224,14 @@ class Ingested:
 
 
 def ingest_folder(spark: SparkSession, folder: str, exports_dir: str | None = None,
-                  register_views: bool = True) -> Ingested:
+                  register_views: bool = True, multi_line: bool = True) -> Ingested:
     """Import every CSV file, workbook and manifest-listed sheet export in ``folder``.
 
     Tables are named by file stem (by manifest name for sheet exports) and
     registered as temporary views. The report has one row per folder entry and
     export: ``(name, path, kind, status, reason)``; nothing fails silently.
+    CSV fields may contain line breaks; without ``multi_line`` they may not, and
+    large files are read by many tasks.
     Legacy ``.xls`` files are reported as unsupported (there is no decoder).
     """
     folder = folder.rstrip("/")
@@ -244,14 +250,14 @@ def ingest_folder(spark: SparkSession, folder: str, exports_dir: str | None = No
         stem, ext = posixpath.splitext(entry)
         ext = ext.lower()
         if ext == ".csv":
-            add(stem, path, "csv", read_csv(spark, path))
+            add(stem, path, "csv", read_csv(spark, path, multi_line=multi_line))
         elif ext == ".xlsx":
-            cells = workbook_cells(spark, path, "*")
-            bad = cells.where(F.col("error").isNotNull()).select("error").limit(1).collect()
+            rows, unreadable = read_workbooks(spark, path, "*")
+            bad = unreadable.first()
             if bad:
-                report.append((stem, path, "workbook", "failed", bad[0].error))
+                report.append((stem, path, "workbook", "failed", bad.reason))
             else:
-                add(stem, path, "workbook", read_workbooks(spark, path, "*"))
+                add(stem, path, "workbook", rows)
         elif ext == ".xls":
             report.append((stem, path, "workbook", "failed", "legacy .xls workbooks are not supported"))
         elif entry == MANIFEST_NAME:

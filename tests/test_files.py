@@ -14,7 +14,7 @@ def _write_csv(path, rows):
 
 def test_read_csv_round_trip(spark, tmp_path):
     _write_csv(tmp_path / "t.csv", ROWS)
-    df = files.read_csv(spark, str(tmp_path / "t.csv"))
+    df = files.read_csv(spark, str(tmp_path / "t.csv"), multi_line=True)
     got = sorted((r.id, r.name, r.amount) for r in df.collect())
     assert got == [(1, "a, with comma", 1.5), (2, 'quote "x"\nnext line', None), (3, "é", 7.0)]
     assert dict(df.dtypes)["id"] == "int"
@@ -22,7 +22,7 @@ def test_read_csv_round_trip(spark, tmp_path):
 
 def test_read_csv_declared_schema(spark, tmp_path):
     _write_csv(tmp_path / "t.csv", ROWS)
-    df = files.read_csv(spark, str(tmp_path / "t.csv"), "id long, name string, amount double")
+    df = files.read_csv(spark, str(tmp_path / "t.csv"), "id long, name string, amount double", multi_line=True)
     assert dict(df.dtypes)["id"] == "bigint" and df.count() == 3
 
 
@@ -34,12 +34,33 @@ def test_read_workbooks_union_of_headers(spark, tmp_path):
     (tmp_path / "one.xlsx").write_bytes(workbook_bytes([["id", "name"], [1, "x"], [2, "y"]]))
     (tmp_path / "two.xlsx").write_bytes(workbook_bytes([["name", "extra"], ["z", "e"]]))
     (tmp_path / "notes.txt").write_text("not a workbook")
-    df = files.read_workbooks(spark, str(tmp_path))
-    assert sorted(df.columns) == ["_source_file", "extra", "id", "name"]
+    (tmp_path / "broken.xlsx").write_bytes(b"not a zip")
+    df, unreadable = files.read_workbooks(spark, str(tmp_path))
+    assert df.columns == ["id", "name", "extra", "_source_file"]
+    assert [(r.path.rsplit("/", 1)[-1], r.reason) for r in unreadable.collect()] == [
+        ("broken.xlsx", "not a readable workbook: BadZipFile")]
     got = sorted(((r.id, r.name, r.extra) for r in df.collect()), key=repr)
     assert got == sorted([(None, "z", "e"), ("1", "x", None), ("2", "y", None)], key=repr)
 
 
+def test_large_csv_files_are_split(spark, tmp_path):
+    _write_csv(tmp_path / "t.csv", [["id", "name"], *([i, "x" * 50] for i in range(2000))])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = files.read_csv(spark, str(tmp_path / "t.csv"), "id long, name string")
+        assert df.rdd.getNumPartitions() > 4 and df.agg({"id": "sum"}).first()[0] == 1999 * 1000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_blank_and_repeated_headers_keep_their_columns(spark, tmp_path):
+    (tmp_path / "one.xlsx").write_bytes(workbook_bytes([["a", None, "A", "a"], ["1", "2", "3", "4", "5"], [None, None, "6"]]))
+    df, unreadable = files.read_workbooks(spark, str(tmp_path))
+    assert df.columns == ["a", "_c1", "A_2", "a_3", "_c4", "_source_file"] and unreadable.count() == 0
+    assert sorted((tuple(r)[:5] for r in df.collect()), key=repr) == [
+        ("1", "2", "3", "4", "5"), (None, None, "6", None, None)]
+
+
 def test_sheet_exports_and_folder(spark, tmp_path):
     folder = tmp_path / "in"
     (folder / "exports").mkdir(parents=True)
