@@ -28,10 +28,14 @@ BASE = {
     "hex": ("(?<![0-9a-f])[0-9a-f]{24,}+", None),
 }
 LONG = (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+", r"[0-9][A-Za-z0-9+/_-]{0,40}[A-Za-z]|[A-Za-z][A-Za-z0-9+/_-]{0,40}[0-9]")
-# Encodings: what a string written in them looks like, and their alphabet
+# Encodings: what a string written in them looks like, and their alphabet; hyphens that aren't in it only part groups
 ENCODINGS = {
-    "hexadecimal": ("^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
+    "hexadecimal": ("^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+(?:-[0-9A-F]+)*$", "0123456789ABCDEF"),
+    "small_hexadecimal": ("^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+(?:-[0-9a-f]+)*$", "0123456789abcdef"),
     "base32": ("^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    "small_base32": ("^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
+    "base36": ("^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"),
+    "small_base36": ("^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789"),
     "base62": ("^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]+$",
                "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     "base64": ("^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/]+$",
@@ -71,7 +75,8 @@ def _tested(span: Column) -> Column:
     encoding, p = F.lit(None).cast("string"), F.lit(None).cast("double")
     for name, (form, alphabet) in reversed(ENCODINGS.items()):
         matches = span["value"].rlike(form)
-        encoding, p = F.when(matches, F.lit(name)).otherwise(encoding), F.when(matches, _p_value(span["value"], alphabet)).otherwise(p)
+        signs = span["value"] if "-" in alphabet else F.replace(span["value"], F.lit("-"), F.lit(""))
+        encoding, p = F.when(matches, F.lit(name)).otherwise(encoding), F.when(matches, _p_value(signs, alphabet)).otherwise(p)
     return F.struct(span["start"].alias("start"), span["end"].alias("end"), encoding.alias("encoding"),
                     F.floor(2 * F.log2(F.char_length(span["value"]))).cast("int").alias("size"),
                     F.least(F.lit(3000), F.floor(-10 * F.log10(F.greatest(p, F.lit(1e-300))))).cast("int").alias("level"))
