@@ -1,9 +1,9 @@
 """Find personal data: patterns propose spans, checksums confirm them, nearby words adjust their score.
 
 E-mail addresses, IP addresses, payment cards and international phone numbers
-are reported whenever they pass their checks. Bank accounts, national phone
-numbers and identity numbers look like ordinary numbers more often; they need a
-score of one half, which a checksum or a telling word just before them gives.
+are reported whenever they pass their checks, and so are bank accounts of their
+country's length. National phone numbers and identity numbers have no checksum; they
+need a score of one half, which a telling word just before them gives.
 Everything is a built-in column expression.
 """
 
@@ -23,15 +23,29 @@ BASE = {
     "card": (r"[0-9](?:[\x20-]?[0-9])++", "[0-9]"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
+# The length of a bank account number by country
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+
+
+def _iban_form(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]{{4}}){{{groups}}}" + (f"\\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
 MORE = {
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}"),
+    "iban": (rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_iban_form(*x) for x in IBAN_LENGTHS.items())})(?![A-Za-z0-9])",
+             "[A-Z]{2}[0-9]{2}"),
     "local_phone": (r"(?<![0-9.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9.-])", "[0-9]{3}[.-][0-9]{4}"),
     "identity": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]{2}-[0-9]"),
 }
 OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 #: The score of a match by its form alone, and the words before it that raise the score by a half
 SCORES = {
-    "iban": (0.5, "iban|account|konto|compte|cuenta"),
     "local_phone": (0.2, "phone|tel|call|fax|mobile|cell|contact|téléphone|teléfono"),
     "identity": (0.2, "ssn|social security|tax|identity|passport|national id"),
 }
@@ -83,8 +97,8 @@ def _found(docs: DataFrame) -> DataFrame:
         rows = rows.withColumn(kind, F.filter(kind, check))
     rows = rows.withColumn("base", named({k: F.col(k) for k in BASE}))
     for kind in MORE:
-        likely = _likely(apart_from(F.col(kind), F.col("base")), kind)
-        rows = rows.withColumn(kind, F.when(F.size(kind) > 0, likely).otherwise(F.col(kind)))
+        apart = apart_from(F.col(kind), F.col("base"))
+        rows = rows.withColumn(kind, F.when(F.size(kind) > 0, _likely(apart, kind) if kind in SCORES else apart).otherwise(F.col(kind)))
     return rows.withColumn("found", named({k: F.col(k) for k in BASE | MORE}))
 
 
