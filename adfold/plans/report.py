@@ -195,10 +195,15 @@ def all_platforms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def platform_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Stack of the ten platform-feed models, as far as their feeds are present."""
+    """Stack of the ten platform-feed models, as far as their feeds have tables of their own."""
     return canonical_fact(stacked_rows(spark, root, platforms=ROLLUP_PLATFORMS))
 
 
+def all_feeds_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Stack of the ten platform-feed models, those included whose feeds share a table."""
+    return canonical_fact(stacked_rows(spark, root, platforms=ROLLUP_PLATFORMS, landed=True))
+
+
 def enrich_fact(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     return enrich(stacked_rows(spark, root, tenant))
 

@@ -181,3 +181,11 @@ def test_feeds_that_share_a_table(spark, tmp_path):
     (target,), (spotify,) = (f(spark, str(tmp_path)).collect() for f in (partners.stage_target, partners.stage_spotify))
     assert (target.campaign, target.impressions, target.spend) == ("c", 4, Decimal("1.2500000"))
     assert (spotify.campaign, spotify.ad_group, spotify.impressions, spotify.spend) == ("s", "l", 9, Decimal("2.5000000"))
+
+
+def test_the_rollup_of_all_feeds_has_every_platform_model(spark, sf):
+    engines = {r.engine for r in report.all_feeds_rollup(spark, sf).select("engine").distinct().collect()}
+    few = {r.engine for r in report.platform_rollup(spark, sf).select("engine").distinct().collect()}
+    models = (partners.stage_google_ads, partners.stage_walmart, partners.stage_sprout, partners.stage_target, partners.stage_attentive)
+    added = [{r.engine for r in f(spark, sf).select("engine").distinct().collect()} for f in models]
+    assert all(added) and engines == few.union(*added) and engines > few
