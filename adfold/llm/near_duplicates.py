@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfold.llm.components import connected_components
-from adfold.llm.tables import read
+from adfold.llm.tables import numbered, read
 from adfold.llm.textblocks import TextBlock, blocks, mix, ngrams, owners
 from adfold.sources.snapshots import materialize
 
@@ -188,10 +188,16 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest doc_id of its group, with all their columns.
+    """One row of each group of near-duplicates in ``docs``, with all its columns.
 
-    Rows without a doc_id can't be told apart and all stay.
+    Every row is compared by its own text, whether or not others share its doc_id or
+    it has none. The row with the smallest doc_id stays, one without only if no row
+    of its group has one. Rows without words belong to no group and all stay.
     """
-    ids = near_duplicates(docs).groupBy(F.col("doc_id").alias("gone_id")).agg(F.bool_or("kept").alias("kept"))
-    gone = ids.where("not kept")
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text")).select(
+        F.col("doc_id").alias("number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "draw", "number")
+    kept = rows.select("number", "row.doc_id", F.xxhash64("row.text").alias("draw")).join(groups, "number").groupBy(
+        "component_id").agg(F.min(order).alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -74,12 +74,19 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert sorted(drop_near_duplicates(docs).collect()) == [(3, "A b c d e f", "y"), (7, None, "z"), (9, "other", None)]
 
 
-def test_rows_without_an_id_stay(spark):
+def test_rows_without_an_id_join_groups(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (None, "other"), (None, None), (8, "a b c d e f"), (9, "A b c d e f")],
                                  "doc_id long, text string")
     got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
     assert got == {(None, 8, False), (None, None, True), (8, 8, True), (9, 8, False)}
-    assert [r.doc_id for r in drop_near_duplicates(docs).sort("doc_id").collect()] == [None, None, None, 8]
+    assert [r.doc_id for r in drop_near_duplicates(docs).sort("doc_id").collect()] == [None, None, 8]
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (2, "quite another text"),
+                                  (None, "no id"), (None, "No id"), (None, "a b c d e f")], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.text.lower()) for r in drop_near_duplicates(docs.repartition(3)).collect())
+    assert got == [(0, "no id"), (1, "a b c d e f"), (2, "quite another text")]
 
 
 def test_empty_table(spark):
