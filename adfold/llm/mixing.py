@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfold.llm.tables import read
+from adfold.llm.tables import numbered, read
 from adfold.sources.snapshots import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,18 +44,20 @@ def water_fill(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     return sources.withColumn("target", F.least(cap.cast("double"), F.lit(level) * F.col("weight")))
 
 
-def mix(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 0,
+        drawn_by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """How much of each document of ``docs`` (doc_id, source, text) the mix takes.
 
     Returns doc_id, size (words), source_size, target (of its source), taken
     (words, repeats counted), copies (whole repetitions) and part (words of one
     more, cut repetition; 0 if none). ``weights`` has a row for each source, null
     included. A null text has no words. Repeated rows count as documents of their
-    own. The same input and seed give the same mix. An empty table gives an empty one.
+    own. The same input and seed give the same mix, whose random order comes from the
+    columns ``drawn_by``. An empty table gives an empty one.
     """
     sized = materialize(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("draw")).withColumn("slot", F.pmod("draw", F.lit(SLOTS)).cast("int")), "sized")
+        F.xxhash64(*drawn_by, F.lit(seed)).alias("draw")).withColumn("slot", F.pmod("draw", F.lit(SLOTS)).cast("int")), "sized")
     slots = materialize(sized.groupBy("source", "slot").agg(F.sum("size").alias("words")), "slots")
     sources = slots.groupBy("source").agg(F.sum("words").alias("source_size"))
     weighted = materialize(
@@ -81,21 +83,18 @@ def mix(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS, seed:
         (F.col("copies") + whole.cast("long")).alias("copies"), F.when(whole, 0).otherwise(F.col("part")).alias("part"))
 
 
-def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed documents: each row of ``docs`` as often as ``plan`` (from ``mix``) says, with all its columns.
+def take(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+    """The mixed documents: each row of ``docs`` as often as its source's target asks, with all its columns.
 
-    A cut repetition has the document's first words. Rows that share a doc_id, or
-    have none, are each taken as often as the one of them that is taken most.
+    Documents are only taken whole, so a source may exceed its target by less than
+    one document. Rows that share a doc_id, or have none, are planned one by one.
     """
-    plan = plan.groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.struct("copies", "part")).alias("_most")).select(
-        "_id", F.col("_most.copies").alias("_copies"), F.col("_most.part").alias("_part"))
-    number = F.explode(F.sequence(F.lit(1), F.col("_copies") + (F.col("_part") > 0).cast("long")))
-    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"])).where("_copies > 0 or _part > 0").withColumn("_number", number)
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), 1, F.col("_part").cast("int")), " ")
-    rows = rows.withColumn("text", F.when(F.col("_number") > F.col("_copies"), first_words).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.char_length(F.coalesce("text", F.lit(""))).cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+    rows = numbered(docs)
+    plan = mix(rows.select(F.col("number").alias("doc_id"), "row.source", "row.text", F.col("row.doc_id").alias("own_id")),
+               weights, max_epochs, seed, drawn_by=("own_id", "text"))
+    times = (F.col("copies") + (F.col("part") > 0).cast("long")).alias("times")
+    plan = plan.select(F.col("doc_id").alias("number"), times).where("times > 0")
+    return rows.join(plan, "number").select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def mix_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adfold.llm.mixing import cyclic_weights, mix, take
+from adfold.llm.mixing import cyclic_weights, take
 from adfold.llm.near_duplicates import drop_near_duplicates
 from adfold.llm.packing import pack
 from adfold.llm.quality_classifier import keep_good
@@ -34,7 +34,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents until every source has its share."""
-    return take(docs, mix(docs, cyclic_weights(docs)))
+    return take(docs, cyclic_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -53,18 +53,29 @@ def test_reruns_agree(mixed):
     assert sorted(again.collect()) == sorted(plan.collect())
 
 
-def test_taken_documents_have_the_planned_words(mixed):
+def test_taken_documents_are_whole_and_meet_the_targets(mixed):
     docs, plan = mixed
-    got = Counter()
-    for r in take(docs, plan).collect():
-        got[r.doc_id] += len((r.text or "").split())
-    assert all(got[r.doc_id] == r.taken for r in plan.collect() if r.doc_id != 1001)
+    text, source = {i: t for i, _, t in ROWS}, {i: s for i, s, _ in ROWS}
+    target, largest, got = {}, Counter(), Counter()
+    for r in plan.collect():
+        target[source[r.doc_id]] = r.target
+        largest[source[r.doc_id]] = max(largest[source[r.doc_id]], r.size)
+    for r in take(docs, cyclic_weights(docs)).collect():
+        assert r.text == text[r.doc_id]
+        got[r.source] += len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))
+    assert all(-0.5 <= got[s] - target[s] < largest[s] + 0.5 for s in target)
+
+
+def test_rows_without_an_id_are_planned_one_by_one(spark):
+    docs = spark.createDataFrame([(None, s, f"{s} {i}") for s in "ab" for i in range(60)], "doc_id long, source string, text string")
+    taken = Counter(r.source for r in take(docs, cyclic_weights(docs)).collect())
+    assert taken == {"a": 40, "b": 80}
 
 
 def test_rows_that_share_an_id_are_taken_alike(spark):
     docs = spark.createDataFrame([(1, "a", "one two")] * 3 + [(None, "a", "one two")] * 2 + [(2, "a", "one two")],
                                  "doc_id long, source string, text string")
-    rows = take(docs, mix(docs, cyclic_weights(docs)))
+    rows = take(docs, cyclic_weights(docs))
     assert sorted(map(tuple, rows.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
 
 
