@@ -72,7 +72,7 @@ def encode(text: Column | str, model: str | None = None) -> Column:
         ends = np.cumsum([0, *map(len, parts)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 
-    return ids(text)
+    return ids.asNondeterministic()(text)  # or Spark would encode anew for every use of the column
 
 
 def decode(ids: Column | str, model: str | None = None) -> Column:
