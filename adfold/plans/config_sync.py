@@ -165,9 +165,8 @@ def _write_lines(files: DataFrame, key: Column, name: str, folder: str) -> DataF
     """Write the lines of each valid file under its key in a new folder of ``folder``; returns them, the key as ``name``."""
     rows = materialize(cf.ndjson_rows(files, key).withColumnRenamed("key", name), "config_lines")
     valid = files.join(cf.invalid_files(files).select("path"), "path", "left_anti").select(key.alias(name)).distinct()
-    empty = [r[0] for r in valid.join(rows, name, "left_anti").collect()]
     path = f"{folder}/{new_run_id()}"
-    cf.write_ndjson_files(rows, name, empty, path)
+    cf.write_ndjson_files(rows, name, valid.join(rows, name, "left_anti"), path)
     log.info("wrote newline-delimited config files under %s", path)
     return rows
 

@@ -14,6 +14,8 @@ so they can be quarantined rather than silently skipped.
 from __future__ import annotations
 
 import json
+import math
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pandas as pd
@@ -21,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHEET_TABLE = "sheet_sources"
+DEEPEST = 500  # levels of nesting; Spark's own JSON functions stop at 1,000
+RENAMES_AT_ONCE = 32
 
 
 def _number(value: Decimal) -> str:
@@ -41,48 +45,73 @@ def _number(value: Decimal) -> str:
     return "-" * sign + text
 
 
-def _canonical(value) -> str:
+class Number(str):
+    """A number as a file spells it."""
+
+
+def _text(value, exact: bool, depth: int = 0) -> str:
+    """A parsed value as JSON text: canonical if ``exact``, else in its own key order, in ASCII, fractions as doubles."""
+    if depth > DEEPEST:
+        raise ValueError("nested too deeply")
     if isinstance(value, dict):
-        return "{" + ",".join(f"{_canonical(k)}:{_canonical(value[k])}" for k in sorted(value)) + "}"
+        keys = sorted(value) if exact else value
+        return "{" + ",".join([f"{_text(k, exact)}:{_text(value[k], exact, depth + 1)}" for k in keys]) + "}"
     if isinstance(value, list):
-        return "[" + ",".join(map(_canonical, value)) + "]"
-    if isinstance(value, Decimal):
-        return _number(value)
-    text = json.dumps(value, ensure_ascii=False)
+        return "[" + ",".join([_text(x, exact, depth + 1) for x in value]) + "]"
+    if isinstance(value, Number):
+        return _number(Decimal(value)) if exact else _shortest(value)
+    text = json.dumps(value, ensure_ascii=not exact)
     # half of a surrogate pair has no UTF-8 form and stays escaped
     return text if text.isascii() or not any("\ud800" <= c <= "\udfff" for c in text) else json.dumps(value)
 
 
-def _load(text: str | None):
-    """The value of a JSON text with exact numbers; raises ValueError if it isn't one."""
-    def reject(name: str):
-        raise ValueError(name)
+def _shortest(number: Number) -> str:
+    """Integers digit by digit, other numbers as their nearest double; one that no double can hold stays as written."""
+    if number.lstrip("-").isdigit():
+        return "0" if number == "-0" else str(number)
+    value = float(number)
+    return repr(value) if math.isfinite(value) else str(number)
+
+
+def _load(text: str):
+    def reject(constant: str):
+        raise ValueError(f"{constant} is not JSON")
 
     try:
-        return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=reject)
-    except (TypeError, RecursionError, ArithmeticError) as e:
-        raise ValueError(str(e)) from e
+        return json.loads(text, parse_float=Number, parse_int=Number, parse_constant=reject)
+    except RecursionError as e:
+        raise ValueError("nested too deeply") from e
+    except (TypeError, ValueError) as e:
+        raise ValueError("not valid JSON") from e
+
 
+def _key(value) -> str | None:
+    return value if value is None or type(value) is str else _text(value, True)
 
-def _read_bodies(bodies: pd.Series) -> pd.DataFrame:
-    """Per body the reason why it is invalid, or the canonical text of each record."""
-    def read(body: str | None) -> tuple[str | None, list[str] | None]:
+
+def _reader(exact: bool):
+    def read(body: str | None) -> tuple[str | None, list[tuple] | None]:
         try:
             records = _load(body)
-        except ValueError:
-            return "not valid JSON", None
-        if not isinstance(records, list):
-            return "not a JSON array", None
-        if not all(isinstance(x, dict) for x in records):
-            return "an element is not a JSON object", None
-        return None, [_canonical(x) for x in records]
+            if not isinstance(records, list):
+                return "not a JSON array", None
+            if not all(isinstance(x, dict) for x in records):
+                return "an element is not a JSON object", None
+            return None, [(_text(x, exact), _key(x.get("id")), _key(x.get("sheet_link"))) for x in records]
+        except ArithmeticError:
+            return "a number is out of range", None
+        except ValueError as e:
+            return str(e), None
+
+    def read_bodies(bodies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([read(b) for b in bodies], columns=["reason", "records"])
 
-    return pd.DataFrame([read(b) for b in bodies], columns=["reason", "records"])
+    return F.pandas_udf(read_bodies, "reason string, records array<struct<text:string,id:string,sheet_link:string>>")
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    read = F.pandas_udf(_read_bodies, "reason string, records array<string>")
-    return files.withColumn("_read", read("body")).select(
+def _parsed(files: DataFrame, exact: bool = True) -> DataFrame:
+    """Add the reason why a file is invalid, or the text and the possible keys of each of its records."""
+    return files.withColumn("_read", _reader(exact)("body")).select(
         *files.columns, F.col("_read.records").alias("_records"), F.col("_read.reason").alias("reason"))
 
 
@@ -96,31 +125,26 @@ def table_of(path: Column) -> Column:
     return F.nullif(F.regexp_extract(path, r"(?:^|/)input/([^/]+)", 1), F.lit(""))
 
 
-def item_key(table_name: Column, record: Column) -> Column:
-    """A record's key: its ``sheet_link`` for spreadsheet sources, else its ``id``."""
-    return F.when(table_name == SHEET_TABLE, F.try_variant_get(record, "$.sheet_link", "string")) \
-        .otherwise(F.try_variant_get(record, "$.id", "string"))
-
-
 def read_records(files: DataFrame) -> DataFrame:
     """One row per element of each valid file.
 
     Columns: ``path``, ``committed_at``, ``table_name``, ``position`` (0-based),
-    ``item_key`` and ``record`` (canonical JSON text).
+    ``item_key`` (the ``sheet_link`` of spreadsheet sources, else the ``id``) and
+    ``record`` (canonical JSON text).
     """
     ok = _parsed(files).where(F.col("reason").isNull())
-    exploded = ok.select("path", "committed_at", F.posexplode("_records").alias("position", "record"))
-    t, value = table_of(F.col("path")), F.try_parse_json("record")
+    exploded = ok.select("path", "committed_at", F.posexplode("_records").alias("position", "found"))
+    t = table_of(F.col("path"))
     return exploded.select(
         "path", "committed_at", t.alias("table_name"), F.col("position").cast("int").alias("position"),
-        item_key(t, value).alias("item_key"), "record")
+        F.when(t == SHEET_TABLE, F.col("found.sheet_link")).otherwise(F.col("found.id")).alias("item_key"), F.col("found.text").alias("record"))
 
 
 def _canonical_docs(docs: pd.Series) -> pd.Series:
     def text(doc: str | None) -> str | None:
         try:
-            return _canonical(_load(doc))
-        except ValueError:
+            return _text(_load(doc), True)
+        except (ValueError, ArithmeticError):
             return None
 
     return docs.map(text)
@@ -131,56 +155,40 @@ def canonical_json(doc: Column) -> Column:
     return F.pandas_udf(_canonical_docs, "string")(doc)
 
 
-def _ndjson_lines(bodies: pd.Series) -> pd.Series:
-    """Each element of a JSON array body as compact JSON text, in array order.
+def ndjson_rows(files: DataFrame, key: Column) -> DataFrame:
+    """``(key, line_number, line)`` for every element of every valid file.
 
-    Keys keep their original order, non-ASCII characters are escaped as
-    ``\\uXXXX``, integers stay exact and fractional numbers are written as the
-    shortest text of their nearest double (``1.50`` becomes ``1.5``). Bodies
-    that are not arrays of objects give NULL.
+    A line is compact JSON: keys in their original order, non-ASCII characters
+    escaped, integers exact and fractional numbers as the shortest text of their
+    nearest double (``1.50`` becomes ``1.5``).
     """
-    def lines(body):
-        try:
-            arr = json.loads(body)
-        except (TypeError, ValueError):
-            return None
-        if not isinstance(arr, list) or not all(isinstance(x, dict) for x in arr):
-            return None
-        return [json.dumps(x, separators=(",", ":"), ensure_ascii=True) for x in arr]
-    return bodies.map(lines)
-
-
-def ndjson_lines(body: Column) -> Column:
-    """Arrow-batched pandas UDF applying :func:`_ndjson_lines` to a body column."""
-    return F.pandas_udf(_ndjson_lines, "array<string>")(body)
+    lines = _parsed(files, exact=False).where("reason IS NULL").select(key.alias("key"), F.posexplode("_records").alias("pos", "found"))
+    return lines.select("key", (F.col("pos") + 1).cast("int").alias("line_number"), F.col("found.text").alias("line"))
 
 
-def ndjson_rows(files: DataFrame, key: Column) -> DataFrame:
-    """``(<key>, line_number, line)`` for every element of every valid file."""
-    ok = _parsed(files).where(F.col("reason").isNull())
-    with_lines = ok.select(key.alias("key"), ndjson_lines(F.col("body")).alias("lines"))
-    return with_lines.select("key", F.posexplode("lines").alias("pos", "line")).select(
-        "key", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
-
-
-def write_ndjson_files(rows: DataFrame, key_col: str, empty: list[str], out_dir: str) -> None:
+def write_ndjson_files(rows: DataFrame, key_col: str, empty: DataFrame, out_dir: str) -> None:
     """Write one newline-delimited text file ``<out_dir>/<key>`` per ``key_col`` value.
 
-    ``empty`` names files without lines. Each key's lines are written by one task, in
-    order, to a folder of this run; then every file is moved to its own name.
+    ``empty`` has the keys of files without lines. Each key's lines are written by
+    one task, in order, to a folder of this run. Then the files get their own names,
+    many at a time, since some stores copy a file to rename it.
     """
     spark, staged = rows.sparkSession, f"{out_dir}/_staged"
     (rows.repartition(key_col).sortWithinPartitions(key_col, "line_number")
      .select(F.hex(key_col).alias("key"), "line").write.mode("errorifexists").partitionBy("key").text(staged))
     new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = new(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for folder in fs.listStatus(new(staged)):
-        if folder.isDirectory():
-            key = bytes.fromhex(folder.getPath().getName().removeprefix("key=")).decode()
-            part = next(f.getPath() for f in fs.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-"))
-            target = new(out_dir, key)
-            fs.mkdirs(target.getParent())
-            fs.rename(part, target)
-    for key in empty:
-        fs.create(new(out_dir, key)).close()
+
+    def name(folder) -> None:
+        target = new(out_dir, bytes.fromhex(folder.getName().removeprefix("key=")).decode())
+        part = next(f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-"))
+        fs.mkdirs(target.getParent())
+        if not fs.rename(part, target):
+            raise OSError(f"could not write {target}")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        for _ in pool.map(name, [f.getPath() for f in fs.listStatus(new(staged)) if f.isDirectory()]):
+            pass
+    for row in empty.toLocalIterator():
+        fs.create(new(out_dir, row[0])).close()
     fs.delete(new(staged), True)

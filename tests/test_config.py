@@ -163,3 +163,17 @@ def test_files_land_under_their_prefix(spark, tmp_path):
     (run,) = (tmp_path / "out/config_published").iterdir()
     found = {str(f.relative_to(run)): f.read_text() for f in run.rglob("*.json") if not f.name.startswith(".")}
     assert found == {"v_internal_connectors/0.json": '{"id":"a","n":1.5}\n{"id":"\\u00e9"}\n', "v_internal_connectors/1.json": ""}
+
+
+def test_unusual_values_are_exact_or_quarantined(spark, tmp_path):
+    # extreme documents made up for the test
+    digits, deep = "9" * 5000, "[" * 3000 + "]" * 3000
+    files = _files(spark, f'[{{"id":"a","n":{digits}}}]', '[{"id":"b","n":1e400,"m":-1E-5,"z":-0}]', f'[{{"id":"c","n":{deep}}}]',
+                   '[{"id":"d","n":' + "[" * 200 + "]" * 200 + "}]", '[{"id":"e","n":1e99999999999999999999}]', "[" * 200_000)
+    assert {r.path[-6]: r.reason for r in cf.invalid_files(files).collect()} == {
+        "2": "nested too deeply", "4": "a number is out of range", "5": "nested too deeply"}
+    lines = {r.key[-6]: r.line for r in cf.ndjson_rows(files.where("path NOT LIKE '%/4.json'"), files.path).collect()}
+    assert lines == {"0": f'{{"id":"a","n":{digits}}}', "1": '{"id":"b","n":1e400,"m":-1e-05,"z":0}',
+                     "3": '{"id":"d","n":' + "[" * 200 + "]" * 200 + "}"}
+    records = {r.item_key: r.record for r in cf.read_records(files).collect()}
+    assert records["a"] == f'{{"id":"a","n":{digits}}}' and records["b"] == '{"id":"b","m":-0.00001,"n":1' + "0" * 400 + ',"z":0}'
