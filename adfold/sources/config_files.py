@@ -125,19 +125,18 @@ def table_of(path: Column) -> Column:
     return F.nullif(F.regexp_extract(path, r"(?:^|/)input/([^/]+)", 1), F.lit(""))
 
 
-def read_records(files: DataFrame) -> DataFrame:
+def read_records(files: DataFrame, keep: tuple[str, ...] = ("path", "committed_at")) -> DataFrame:
     """One row per element of each valid file.
 
-    Columns: ``path``, ``committed_at``, ``table_name``, ``position`` (0-based),
+    Columns: those of ``files`` to ``keep``, ``table_name``, ``position`` (0-based),
     ``item_key`` (the ``sheet_link`` of spreadsheet sources, else the ``id``) and
     ``record`` (canonical JSON text).
     """
     ok = _parsed(files).where(F.col("reason").isNull())
-    exploded = ok.select("path", "committed_at", F.posexplode("_records").alias("position", "found"))
-    t = table_of(F.col("path"))
+    exploded = ok.select(*keep, table_of(F.col("path")).alias("table_name"), F.posexplode("_records").alias("position", "found"))
     return exploded.select(
-        "path", "committed_at", t.alias("table_name"), F.col("position").cast("int").alias("position"),
-        F.when(t == SHEET_TABLE, F.col("found.sheet_link")).otherwise(F.col("found.id")).alias("item_key"), F.col("found.text").alias("record"))
+        *keep, "table_name", F.col("position").cast("int").alias("position"),
+        F.when(F.col("table_name") == SHEET_TABLE, F.col("found.sheet_link")).otherwise(F.col("found.id")).alias("item_key"), F.col("found.text").alias("record"))
 
 
 def _canonical_docs(docs: pd.Series) -> pd.Series:

@@ -57,6 +57,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "products": _schema(("product_id", _L), ("product_name", _S), ("list_price", _MONEY)),
     "config_items": _schema(("table_name", _S), ("item_key", _S), ("doc", _S)),
     "config_files": _schema(("path", _S), ("body", _S), ("committed_at", _TS)),
+    "config_commits": _schema(("commit_id", _L), ("path", _S), ("body", _S), ("committed_at", _TS)),
+    "import_files": _schema(("file_id", _L), ("file_name", _S), ("content", _S)),
 }
 
 # The four ad and analytics feeds, in the order reports list them.
