@@ -36,6 +36,8 @@ from adfold.sources.snapshots import materialize
 MANIFEST_NAME = "gsheet_config.txt"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _ROWS_AT_ONCE = 10_000  # decoded rows handed to Spark at a time
+# what decoding a damaged workbook can raise
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, StopIteration, AttributeError, RuntimeError)
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
@@ -121,8 +123,7 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
                 rows = first_sheet_rows(bytes(content))
-            except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, StopIteration, AttributeError,
-                    RuntimeError) as e:
+            except UNREADABLE as e:
                 yield pd.DataFrame([(path, None, None, f"not a readable workbook: {type(e).__name__}")], columns=columns)
                 continue
             names = column_names(rows[0] if rows else [], max(map(len, rows), default=0))
@@ -132,6 +133,13 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(cells, columns=columns)
 
 
+def _decoded(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """All matching workbooks, decoded in one job: a row with the column names or the error of each, and one for each sheet row."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    return materialize(files.mapInPandas(
+        _decode, "path string, names array<string>, cells map<string,string>, error string"), "workbook_cells")
+
+
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx",
                    schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """First sheet of every matching workbook as one table (first row as header), and the workbooks that can't be read.
@@ -143,9 +151,7 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx",
     ``schema`` declares types. ``_source_file`` names each row's file. The second
     table, ``(path, reason)``, has a row for each unreadable workbook.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    decoded = materialize(files.mapInPandas(
-        _decode, "path string, names array<string>, cells map<string,string>, error string"), "workbook_cells")
+    decoded = _decoded(spark, path, glob)
     found = decoded.select("path", F.posexplode("names").alias("position", "name")).groupBy("name").agg(
         F.min(F.struct("path", "position")).alias("first")).sort("first").collect()
     columns = [F.element_at("cells", F.lit(r["name"])).alias(r["name"]) for r in found]
@@ -245,19 +251,25 @@ def ingest_folder(spark: SparkSession, folder: str, exports_dir: str | None = No
             tables[name] = df
             report.append((name, path, kind, "imported", None))
 
-    for entry in list_folder(spark, folder):
+    entries = list_folder(spark, folder)
+    workbooks = {}
+    if any(posixpath.splitext(e)[1].lower() == ".xlsx" for e in entries):
+        decoded = _decoded(spark, folder, "*.[xX][lL][sS][xX]")
+        heads = decoded.where(F.col("cells").isNull()).select("path", F.substring_index("path", "/", -1).alias("entry"), "names", "error")
+        workbooks = {r.entry: r for r in heads.collect()}  # one row a file, like the folder's listing
+    for entry in entries:
         path = f"{folder}/{entry}"
         stem, ext = posixpath.splitext(entry)
         ext = ext.lower()
         if ext == ".csv":
             add(stem, path, "csv", read_csv(spark, path, multi_line=multi_line))
         elif ext == ".xlsx":
-            rows, unreadable = read_workbooks(spark, path, "*")
-            bad = unreadable.first()
-            if bad:
-                report.append((stem, path, "workbook", "failed", bad.reason))
+            book = workbooks[entry]
+            if book.error:
+                report.append((stem, path, "workbook", "failed", book.error))
             else:
-                add(stem, path, "workbook", rows)
+                rows = decoded.where((F.col("path") == book.path) & F.col("cells").isNotNull())
+                add(stem, path, "workbook", rows.select(*(F.element_at("cells", F.lit(n)).alias(n) for n in book.names), F.col("path").alias("_source_file")))
         elif ext == ".xls":
             report.append((stem, path, "workbook", "failed", "legacy .xls workbooks are not supported"))
         elif entry == MANIFEST_NAME:
