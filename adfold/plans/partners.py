@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.functions import rules as R
 from adfold.functions.text import first_match, name_token
-from adfold.operators.aggregate import MONEY, WHOLE, aggregate_to_grain
+from adfold.operators.aggregate import MONEY, WHOLE, aggregate_to_grain, sum_as
 from adfold.operators.joins import bounded
 from adfold.plans.platforms import Platform, _null, _opt, present_feeds, single, stacked, stage
 
@@ -487,6 +487,21 @@ def eligible_impressions_by_campaign(spark: SparkSession, root: str, tenant: Ten
     return s.withColumn("impression_share", share.cast("double"))
 
 
+def search_share_by_month(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    """Impression share of each paid-search campaign per month.
+
+    Shares don't average: ``impression_share`` is the impressions of rows that report a
+    share, divided by all they could have won. It is NULL where no row reports one.
+    """
+    feeds = present_feeds(spark, root, GOOGLE_ADS, tenant, landed=True)
+    shown = feeds["google_ad_groups"].withColumn("impressions", F.coalesce("impressions", F.lit(0)))
+    totals = search_rows(shown, feeds["google_campaigns"]).groupBy(F.trunc("date", "month").alias("month"), "campaign_id").agg(
+        sum_as(F.col("impressions"), WHOLE).alias("impressions"),
+        sum_as(F.col("impressions_for_calc_use_only"), WHOLE).alias("measured_impressions"),
+        F.sum(F.col("eligible_impressions").cast("double")).alias("eligible_impressions"))
+    return totals.withColumn("impression_share", F.col("measured_impressions") / F.nullif(F.col("eligible_impressions"), F.lit(0.0)))
+
+
 def stage_walmart(spark: SparkSession, root: str) -> DataFrame:
     return partner_stage(spark, root, "walmart")
 

@@ -235,7 +235,7 @@ def all_feeds_report(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TE
 def report_for_period(spark: SparkSession, root: str, start: dt.date = REPORT_PERIOD[0],
                       end: dt.date = REPORT_PERIOD[1]) -> DataFrame:
     """Report rows dated within [start, end]; gates still decided over all history."""
-    rep = cross_channel_report(spark, root)
+    rep = build_report(spark, root)
     return rep.where(F.col("date").between(F.lit(start), F.lit(end))).select(
         "date", "tactic_pacing", "spend", "spend_ga", "spend_conv", "spend_rev", "clicks", "clicks_ga",
         "clicks_conv", "impressions", "sessions", "engine", "connection", "campaign")
@@ -243,7 +243,7 @@ def report_for_period(spark: SparkSession, root: str, start: dt.date = REPORT_PE
 
 def pacing_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Daily delivery, cost and outcomes per pacing group and channel, for budget pacing."""
-    rep = cross_channel_report(spark, root)
+    rep = build_report(spark, root)
     return rep.groupBy("date", "tactic_pacing", "channel").agg(
         sum_as(F.col("spend"), MONEY).alias("spend"),
         sum_as(F.col("impressions"), MONEY).alias("impressions"),
@@ -324,4 +324,4 @@ def monthly_rollup(rep: DataFrame) -> DataFrame:
 
 
 def report_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_rollup(cross_channel_report(spark, root))
+    return monthly_rollup(build_report(spark, root))
