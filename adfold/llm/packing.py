@@ -46,13 +46,29 @@ def encoder(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def patient_encoder(folder: str):
+    """The same vocabulary in an encoder that is slower but takes white space of any length."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def encode(text: str, folder: str) -> np.ndarray:
+    """The token ids of a text."""
+    try:
+        return encoder(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern runs out of stack on very long runs of white space
+        return np.array(patient_encoder(folder).encode(text, add_special_tokens=False).ids)
+
+
 def _pieces(folder: str | None, length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(folder or os.environ["TOKENIZER_DIR"]).encode_to_numpy
+        vocabulary = folder or os.environ["TOKENIZER_DIR"]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), SEPARATOR).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", vocabulary), SEPARATOR).astype("<u4")
                 edges = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pa.RecordBatch.from_pandas(

@@ -20,7 +20,7 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 BASE = {
     "email": (rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     "ip": (r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]"),
-    "card": (r"[0-9](?:[\x20-]?[0-9])++", "[0-9]"),
+    "card": (r"[0-9](?:[\x20-]?[0-9]){11,}+", "[0-9]"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
 # The length of a bank account number by country

@@ -2,11 +2,13 @@
 
 Assigned passwords, access-key ids and long hexadecimal strings are found by form.
 Other long strings are taken as keys if they look drawn at random from the
-alphabet of an encoding that their characters suggest. Three tests look for signs
-of order: a chi-squared test of equal frequencies, a runs test about the middle of
-the alphabet and the correlation of neighbouring characters. Strings of similar
+alphabet of an encoding that their characters suggest. Tests look for signs of
+order: chi-squared tests of equal frequencies of characters and of kinds of
+characters, runs tests about the middle of the alphabet and over kinds, and the
+correlation of neighbouring characters. Names and words differ most in the kinds:
+they have many vowels, and their digits and capitals stay together. Strings of similar
 length and equal encoding are judged together: those for which order is
-established at a false-discovery rate of 5 % are ordinary, the others secrets.
+established at a false-discovery rate of 10 % are ordinary, the others secrets.
 Everything is a built-in column expression; only counts of p-values by encoding
 and length, a bounded number, reach the driver.
 """
@@ -43,7 +45,9 @@ ENCODINGS = {
     "base64url": ("^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]+$",
                   "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 }
-FALSE_DISCOVERIES = 0.05
+# Kinds of characters that names and words mix otherwise than chance does: digits, vowels and consonants, small and capital, and signs
+KINDS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "+/_-")
+FALSE_DISCOVERIES = 0.1
 _TESTED = "array<struct<start:int,end:int,encoding:string,size:int,level:int>>"
 
 
@@ -52,13 +56,34 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.greatest(F.lit(-500.0), F.least(F.lit(500.0), 1.5976 * z + 0.07056 * z * z * z))))
 
 
+def _uneven(value: Column, shares: dict[str, float]) -> Column:
+    """Chi-squared test of how often characters of each group occur, as a standard normal variable."""
+    n, freedom = F.char_length(value).cast("double"), len(shares) - 1
+    groups = F.array(*(F.struct(F.lit(f"[{signs}]").alias("signs"), F.lit(share).alias("share")) for signs, share in shares.items()))
+    squares = F.aggregate(groups, F.lit(0.0), lambda total, g: total + F.pow(
+        n - F.char_length(F.regexp_replace(value, g["signs"], F.lit(""))), F.lit(2)) / g["share"])
+    spread = 2 / (9 * freedom)
+    return (F.pow((squares / n - n) / freedom, F.lit(1 / 3)) - (1 - spread)) / spread**0.5
+
+
+def _lasting(value: Column, alphabet: str) -> Column:
+    """Runs test of whether digits, small and capital letters keep to themselves, as a standard normal variable."""
+    n = F.char_length(value).cast("double")
+    shares = [sum(kind(c) for c in alphabet) / len(alphabet) for kind in (str.isdigit, str.islower, str.isupper, lambda c: not c.isalnum())]
+    same, thrice = (sum(share**power for share in shares) for power in (2, 3))
+    runs = F.regexp_count(value, F.lit("[0-9]+|[a-z]+|[A-Z]+|[^0-9a-zA-Z]+"))
+    variance = (n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same**2)
+    return ((n - 1) * (1 - same) - (runs - 1)) / F.sqrt(variance)
+
+
 def _p_value(value: Column, alphabet: str) -> Column:
-    """The combined p-value of the three tests, against characters drawn independently and evenly."""
+    """The combined p-value of the tests, against characters drawn independently and evenly."""
     k, n = len(alphabet), F.char_length(value).cast("double")
     squares = F.aggregate(F.array(*map(F.lit, alphabet)), F.lit(0.0), lambda total, sign: total + F.pow(
         n - F.char_length(F.replace(value, sign, F.lit(""))), F.lit(2)))
     spread = 2 / (9 * (k - 1))
     uneven = (F.pow((squares * k / n - n) / (k - 1), F.lit(1 / 3)) - (1 - spread)) / spread**0.5
+    kinds = {"".join(sorted(c for c in kind if c in alphabet)): sum(c in alphabet for c in kind) / k for kind in KINDS if set(kind) & set(alphabet)}
     places = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.instr(F.lit(alphabet), c) - (k + 1) / 2)
     pairs = F.zip_with(places, F.slice(places, 2, F.size(places)), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     start = F.struct(F.lit(0.0).alias("changes"), F.lit(0.0).alias("products"))
@@ -67,7 +92,7 @@ def _p_value(value: Column, alphabet: str) -> Column:
         (s["products"] + p["a"] * p["b"]).alias("products")))
     runs = (sums["changes"] - (n - 1) / 2) / F.sqrt((n - 1) / 4)
     serial = sums["products"] / ((k * k - 1) / 12) / F.sqrt(n - 1)
-    return F.least(F.lit(1.0), 3 * F.least(_tail(uneven), 2 * _tail(F.abs(runs)), 2 * _tail(F.abs(serial))))
+    return F.least(F.lit(1.0), 5 * F.least(_tail(uneven), _tail(_uneven(value, kinds)), _tail(_lasting(value, alphabet)), 2 * _tail(F.abs(runs)), 2 * _tail(F.abs(serial))))
 
 
 def _tested(span: Column) -> Column:

@@ -32,18 +32,17 @@ def with_spans(rows: DataFrame, patterns: dict[str, tuple[str, str | None]], tex
     return found
 
 
-def _positions(matches: Column, between: Column) -> Column:
-    pairs = F.zip_with(matches, F.slice(between, 1, F.size(matches)), lambda value, gap: F.struct(
-        value.alias("value"), F.char_length(gap).alias("gap"), F.char_length(value).alias("length")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+def _running_total(sizes: Column) -> Column:
+    """Each number plus all before it. Sums reach twice as far back in every pass, so long arrays take few passes."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(sizes))).cast("int"))
+    return F.aggregate(passes, sizes, lambda total, n: F.transform(
+        total, lambda x, i: x + F.coalesce(F.get(total, i - F.call_function("shiftleft", F.lit(1), n)), F.lit(0))))
 
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + pair["gap"]
-        end = begin + pair["length"]
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pairs, start, add, lambda done: done["spans"])
+def _positions(matches: Column, between: Column) -> Column:
+    sizes = F.zip_with(matches, F.slice(between, 1, F.size(matches)), lambda value, gap: F.char_length(gap) + F.char_length(value))
+    return F.zip_with(matches, _running_total(sizes), lambda value, end: F.struct(
+        (end - F.char_length(value)).alias("start"), end.alias("end"), value.alias("value")))
 
 
 def named(kinds: dict[str, Column]) -> Column:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from adfold.llm.packing import pack, place
+from adfold.llm.packing import encode, pack, place
 
 
 def test_round_trip_equals_the_tokenizer(spark):
@@ -30,6 +30,13 @@ def test_round_trip_equals_the_tokenizer(spark):
     assert got.sequence_id.nunique() <= got.length.sum() / 256 * 1.05 + 1
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "\n \t" * 300_000, "end" + " " * 700_000 + "<|endoftext|>x"], ids=["spaces", "mixed", "between"])
+def test_very_long_white_space(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    ids = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert encode(text, folder).tolist() == ids
+
+
 def check_places(sequence, offset, length, capacity):
     """Every sequence is filled from 0 without gaps or overlaps."""
     end = {}
