@@ -1,7 +1,7 @@
 """Stupid-backoff language-model scores of documents, against the counts of all documents.
 
 A word counts for log(c(h w) / c(h)), where h is the longest history of up to two
-words after which the corpus has it at least twice. Each shorter history costs a
+words after which the corpus has it often enough (twice by default). Each shorter history costs a
 factor of 0.4; with none left the word's share of the corpus counts.
 
 Scores are computed as a join. Documents are grouped into chunks of a bounded size.
@@ -88,7 +88,7 @@ def _add_up(bucket: pa.Table) -> pa.Table:
                      "others": pa.array([_packed(x[x > 0]) for x in parts], pa.binary())})
 
 
-def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _score(docs: pa.Table, answers: pa.Table, least_count: int) -> pa.Table:
     grams, last_word, sizes = _grams(docs["text"])
     _, which, totals = np.unique(grams, return_inverse=True, return_counts=True)
     totals, at = totals.astype(float), 0
@@ -102,7 +102,7 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     for total, at in zip(totals[1:], last_word[1:]):
         longer = np.zeros(len(score))
         longer[at] = total
-        longer[longer < LEAST_COUNT] = 0
+        longer[longer < least_count] = 0
         seen = np.flatnonzero(longer)
         missing = at[longer[at] == 0]
         score[missing] += np.log(BACKOFF)
@@ -115,22 +115,23 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
                      "n_single": pa.array(np.bincount(owner[backed_off], minlength=len(sizes)).astype(np.int64))})
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for each row of ``docs`` (doc_id, text).
 
     ``log_score`` sums the natural logarithms over the document's words (ASCII
     capitals lowered); the mean is per word and null without words. Null texts
-    count as empty. Repeated rows are counted and scored each; an empty table gives
+    count as empty. Pairs and triples that the corpus has less than ``least_count``
+    times count as unseen; 1 takes all counts as they are. Repeated rows are counted and scored each; an empty table gives
     an empty result; other columns are ignored.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(1 + chars // CHUNK_CHARS)).cast("int"))
+    chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + chars // CHUNK_CHARS)).cast("int"))
     requests = chunked.groupBy("chunk").applyInArrow(
         _request(1 + chars // BUCKET_CHARS), "bucket long, chunk int, grams binary, counts binary")
     answers = requests.groupBy("bucket").applyInArrow(_add_up, "chunk int, bucket long, n long, shared binary, others binary")
     sums = materialize(chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _score, "doc_id long, n_words long, log_sum double, n_single long"), "scores")
+        lambda texts, totals: _score(texts, totals, least_count), "doc_id long, n_words long, log_sum double, n_single long"), "scores")
     words = sums.agg(F.sum("n_words")).first()[0] or 1
     total = F.col("log_sum") - F.col("n_single") * F.log(F.lit(float(max(1, words))))
     return sums.select("doc_id", "n_words", total.alias("log_score"), F.try_divide(total, "n_words").alias("mean_log_score"))

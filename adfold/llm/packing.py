@@ -127,7 +127,7 @@ def pack(docs: DataFrame, length: int = SEQUENCE_TOKENS, tokenizers: str | None
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
     pieces = materialize(docs.select("doc_id", "text").mapInArrow(_pieces(tokenizers, length), columns), "pieces")
     tasks = max(1, -(-pieces.count() // TASK_PIECES))
-    dealt = pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(tasks)).cast("int"))
+    dealt = pieces.withColumn("task", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(tasks)).cast("int"))
     return dealt.groupBy("task").applyInPandas(_pack(length), f"{columns}, sequence_id long, offset long")
 
 
