@@ -11,11 +11,14 @@ In ``update`` mode each micro-batch emits the complete current totals of the
 groups it touched. They are written as a change log, one folder per batch id
 (``batch_id=<n>``, overwritten whole on replay, so a restart never counts a row
 twice). The fact is the newest version of every group in the log, which
-:func:`read_fact` returns; :func:`compact` rewrites the log into one snapshot.
+:func:`read_fact` returns. :func:`compact` writes it as a base that names the last
+batch in it; from then on only later batches are read, and earlier ones may go.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +27,7 @@ from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.operators.aggregate import aggregate_to_grain
 from adfold.plans.feeds import FEEDS, conformed
 from adfold.plans.report import FACT_COLUMNS, FACT_DIMS, FACT_METRICS, all_platforms_registry, to_fact_shape
+from adfold.sources.snapshots import complete_snapshots
 from adfold.sources.tables import FEED_TABLES, stream_table
 
 
@@ -70,18 +74,44 @@ def start(streams: dict[str, DataFrame], out_dir: str, checkpoint: str,
     return writer.start()
 
 
-def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest version of every group in the change log, in the fact's columns."""
-    log = spark.read.parquet(out_dir)
+def _number(folder: str) -> int:
+    """The batch that a folder ``batch_id=<n>`` holds."""
+    return int(folder.rstrip("/").rpartition("=")[2])
+
+
+def _batches(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(complete_snapshots(spark, folder), key=_number)
+
+
+def _versions(spark: SparkSession, out_dir: str, base_dir: str | None) -> DataFrame:
+    """Every version of every group since the newest base, with its ``batch_id``."""
+    base = _batches(spark, base_dir)[-1:] if base_dir else []
+    log = [b for b in _batches(spark, out_dir) if not base or _number(b) > _number(base[0])]
+    parts = [spark.read.option("basePath", root).parquet(*paths) for root, paths in ((base_dir, base), (out_dir, log)) if paths]
+    if not parts:
+        raise FileNotFoundError(f"no batch of the fact under {out_dir}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
     values = [c for c in FACT_COLUMNS if c not in FACT_DIMS]
-    latest = log.groupBy(*FACT_DIMS).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    latest = versions.groupBy(*FACT_DIMS).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*FACT_DIMS, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, out_dir: str, snapshot_dir: str) -> None:
-    """Write the current fact as one snapshot folder (the log can then be archived)."""
-    read_fact(spark, out_dir).write.mode("errorifexists").parquet(snapshot_dir)
+def read_fact(spark: SparkSession, out_dir: str, base_dir: str | None = None) -> DataFrame:
+    """The newest version of every group in the change log and the base under it, in the fact's columns."""
+    return _newest(_versions(spark, out_dir, base_dir))
+
+
+def compact(spark: SparkSession, out_dir: str, base_dir: str) -> int:
+    """Write the current fact as the newest base; return its last batch. The log up to that batch is no longer needed."""
+    versions = _versions(spark, out_dir, base_dir)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    folder = f"{base_dir}/batch_id={last}"
+    if folder.rpartition("/")[2] not in {b.rstrip("/").rpartition("/")[2] for b in _batches(spark, base_dir)}:
+        _newest(versions.where(F.col("batch_id") <= last)).write.mode("errorifexists").parquet(folder)
+    return last
 
 
 def feed_streams(spark: SparkSession, folders: dict[str, str], max_files_per_trigger: int | None = None
@@ -93,7 +123,7 @@ def feed_streams(spark: SparkSession, folders: dict[str, str], max_files_per_tri
 def run(spark: SparkSession, folders: dict[str, str], work_dir: str, tenant: Tenant = DEFAULT_TENANT,
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available in ``folders`` and return the resulting fact."""
-    out, ck = f"{work_dir}/fact_changes", f"{work_dir}/checkpoint"
+    out, base, ck = f"{work_dir}/fact_changes", f"{work_dir}/fact_base", f"{work_dir}/checkpoint"
     q = start(feed_streams(spark, folders, max_files_per_trigger), out, ck, tenant)
     q.awaitTermination()
-    return read_fact(spark, out)
+    return read_fact(spark, out, base)
