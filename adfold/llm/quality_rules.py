@@ -92,7 +92,10 @@ def fit_forest(labelled: DataFrame, seed: int = 0) -> tuple[list[np.ndarray], fl
 
     Without a good labelled document there are no trees and every path is kept.
     """
-    good = labelled.where("quality = 1").sort(F.xxhash64("doc_id"), "doc_id").limit(FOREST_ROWS).select("features").toPandas()
+    good, rank = labelled.where("quality = 1"), F.xxhash64("doc_id")
+    # the rows sought lie below this hash, so partitions needn't offer as many each
+    below = -2**63 + int(min(1, 1.2 * FOREST_ROWS / max(1, good.count())) * (2**64 - 2**11))
+    good = good.where(rank <= below).sort(rank, "doc_id").limit(FOREST_ROWS).select("features").toPandas()
     if good.empty:
         return [], 0.0
     edges = labelled.agg(*(f(F.col("features")[i]) for f in (F.min, F.max) for i in range(len(FEATURES)))).first()
