@@ -26,7 +26,7 @@ ORDER = 3
 LEAST_COUNT = 2  # rarer pairs and triples count as unseen, else every document would predict itself
 BACKOFF = 0.4
 CHUNK_CHARS = 6_000_000
-BUCKET_CHARS = 8_000_000
+BUCKET_CHARS = 4_000_000
 _U = np.uint64
 
 
