@@ -225,6 +225,15 @@ def cross_channel_report(spark: SparkSession, root: str, tenant: Tenant = DEFAUL
     return publish(build_report(spark, root, tenant), "cross_channel_report", out_root)
 
 
+def report_lines(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
+    """The rows that ``all_feeds_report`` adds up, labelled as it labels them.
+
+    Totals at a coarser grain than the report's are the same over these rows, and
+    need neither its 20-key aggregate nor its cost gates.
+    """
+    return fill_unknown(stacked_rows(spark, root, tenant, landed=True))
+
+
 def all_feeds_report(spark: SparkSession, root: str, tenant: Tenant = DEFAULT_TENANT,
                      out_root: str | None = None) -> DataFrame:
     """The report over all platforms, those included whose feeds share a table; published as ``all_feeds_report``."""
