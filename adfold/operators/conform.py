@@ -92,16 +92,21 @@ class FeedSpec:
         return self.table
 
 
+def in_feed(spec: FeedSpec, tenant: Tenant) -> Column:
+    """Whether a raw row belongs to the tenant's feed: its client, closed days and the feed's filters."""
+    cond = F.col("client") == F.lit(tenant.client)
+    if spec.closed:
+        cond = cond & closed_days(F.col(spec.date_col), tenant.as_of)
+    if spec.filters is not None:
+        cond = cond & spec.filters(tenant)
+    return cond
+
+
 def conform_feed(raw: DataFrame, spec: FeedSpec, tenant: Tenant) -> DataFrame:
     """Keep the tenant's rows of ``raw`` that pass ``spec``'s filters; cast and rename.
 
     Every kept input row gives one output row: repeated deliveries stay repeated,
     because downstream sums are defined over the rows as delivered.
     """
-    cond = F.col("client") == F.lit(tenant.client)
-    if spec.closed:
-        cond = cond & closed_days(F.col(spec.date_col), tenant.as_of)
-    if spec.filters is not None:
-        cond = cond & spec.filters(tenant)
     ansi = raw.sparkSession.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
-    return raw.where(cond).selectExpr(*[c.sql(strict=not ansi) for c in spec.columns])
+    return raw.where(in_feed(spec, tenant)).selectExpr(*[c.sql(strict=not ansi) for c in spec.columns])

@@ -28,6 +28,8 @@ from adfold.plans.platforms import Platform, _null, _opt, present_feeds, single,
 # ad-server spend per impression for the health publisher's placements
 RATE_HIGH_IMPACT = Decimal("0.015")
 RATE_BANNER = Decimal("0.011")
+# the ad server's rows of this engine are left to the audio feed
+AUDIO_ENGINE = "Spotify"
 # native-ad spend per view
 RATE_PER_VIEW = Decimal("0.45")
 # short-video conversion names carrying purchases and purchase value
@@ -182,7 +184,7 @@ def label_sizmek(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
         *_lits(connection="Sizmek", channel="Programmatic", tactic="Brand Awareness", campaign_branded="Brand"),
         "_dw_connection", F.col("campaign_name").alias("campaign"), engine.alias("engine"), "ad", "ad_creative",
         "insert_date", F.col("impressions_net").alias("impressions"), F.col("clicks_net").alias("clicks"))
-    rows = rows.where(F.col("engine") != "Spotify")
+    rows = rows.where(F.col("engine") != AUDIO_ENGINE)
     return rows.withColumn("spend", sizmek_spend(F.col("engine"), F.col("ad_creative"), F.col("impressions")))
 
 
@@ -327,21 +329,32 @@ def eligible_impressions(impressions: Column, share: Column) -> tuple[Column, Co
     return with_share / s, with_share
 
 
+def search_campaigns(campaigns: DataFrame) -> DataFrame:
+    """Distinct (id, type) pairs of non-shopping campaigns and when the first row of each was
+    loaded; one without a load date counts as known from the start."""
+    return campaigns.where(F.lower(F.col("campaign_type")) != "shopping").groupBy("campaign_id", "campaign_type").agg(
+        F.min(F.coalesce("insert_date", F.lit("0001-01-01").cast("date"))).alias("known_since"))
+
+
 def search_rows(ad_groups: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Ad-group rows of non-shopping campaigns. Campaigns are matched on id against
     the distinct (id, type) pairs, so an id listed with two non-shopping types
-    counts twice, as in the established report."""
-    search = (campaigns.where(F.lower(F.col("campaign_type")) != "shopping")
-              .select("campaign_id", "campaign_type").distinct())
+    counts twice, as in the established report. ``counted_since`` is the first load date
+    with both the row and its campaign."""
     eligible, with_share = eligible_impressions(F.col("impressions"), F.col("search_impression_share"))
     # one row per campaign id and type: broadcast after a size check so a campaign
     # holding a large share of the ad-group rows is not gathered on one join key
-    return ad_groups.join(bounded(search), "campaign_id", "inner").select(
+    return ad_groups.join(bounded(search_campaigns(campaigns)), "campaign_id", "inner").select(
         F.col("report_date").alias("date"), "campaign", "campaign_id", "ad_group", "_dw_connection", "device",
         F.lit(R.SEARCH_CONNECTION).alias("connection"), "insert_date", "impressions",
         F.col("cost").alias("spend"), "clicks", F.col("conversions").alias("conversions_platform"),
         F.col("conversion_value").alias("revenue_platform"), eligible.alias("eligible_impressions"),
-        with_share.alias("impressions_for_calc_use_only"))
+        with_share.alias("impressions_for_calc_use_only"), F.greatest("insert_date", "known_since").alias("counted_since"))
+
+
+def is_performance_max() -> Column:
+    """Whether a campaign row counts as shopping by itself."""
+    return F.lower(F.col("campaign")).contains("pmax")
 
 
 def shopping_rows(products: DataFrame | None, campaigns: DataFrame | None,
@@ -353,7 +366,7 @@ def shopping_rows(products: DataFrame | None, campaigns: DataFrame | None,
     if conversions is not None:
         parts.append(conversions)
     if campaigns is not None:
-        parts.append(campaigns.where(F.lower(F.col("campaign")).contains("pmax")))
+        parts.append(campaigns.where(is_performance_max()))
     if not parts:
         return None
     u = parts[0]

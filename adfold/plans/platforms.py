@@ -243,11 +243,15 @@ def label_analytics_all(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> Dat
         _opt(feed, "itemquantity", MONEY).alias("item_quantity"))
 
 
+def attributed(tenant: Tenant = DEFAULT_TENANT) -> Column:
+    """Whether web traffic has a known engine."""
+    # the TikTok renaming never makes or removes 'Unknown', so the raw engine decides
+    return R.utm_engine_raw(F.col("source"), F.col("medium"), F.col("campaign"), tenant) != "Unknown"
+
+
 def label_analytics(feed: DataFrame, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """Attributed web sessions only: traffic whose engine is ``Unknown`` (or NULL) is dropped."""
-    # the TikTok renaming never makes or removes 'Unknown', so the raw engine decides
-    attributed = R.utm_engine_raw(F.col("source"), F.col("medium"), F.col("campaign"), tenant) != "Unknown"
-    return label_analytics_all(feed.where(attributed), tenant)
+    return label_analytics_all(feed.where(attributed(tenant)), tenant)
 
 
 ANALYTICS = Platform(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfold.config import DEFAULT_TENANT, Tenant
@@ -14,12 +14,16 @@ from adfold.sources.tables import FEED_TABLES, table_path
 LANDING_TABLES = ("platform_feeds", "partner_feeds")  # hold many feeds each, named in a column
 
 
+def line_amount(rows: DataFrame) -> Column:
+    """The cost of a raw line, or else its spend; NULL if the feed has neither."""
+    return F.coalesce(*(F.col(c).cast(MONEY) for c in ("cost", "spend") if c in rows.columns), F.lit(None).cast(MONEY))
+
+
 def delivered_lines(rows: DataFrame, table: str, tenant: Tenant = DEFAULT_TENANT) -> DataFrame:
     """(source, report_date, row_id, amount) of the tenant's lines; the amount is the cost or else the spend, if the feed has either."""
-    amounts = [F.col(c).cast(MONEY) for c in ("cost", "spend") if c in rows.columns]
     return rows.where(F.col("client") == tenant.client).select(
         F.col("feed").alias("source") if "feed" in rows.columns else F.lit(table).alias("source"), "report_date", "row_id",
-        F.coalesce(*amounts, F.lit(None).cast(MONEY)).alias("amount"))
+        line_amount(rows).alias("amount"))
 
 
 def redelivery_impact(lines: DataFrame) -> DataFrame:
