@@ -151,16 +151,14 @@ def regrouped_fact(stacked: DataFrame) -> DataFrame:
 def coverage(fact: DataFrame) -> DataFrame:
     """All-history outcome totals per engine (sessions) and per connection (conversions,
     revenue), with whether each opens its cost gate (a NULL total does not)."""
-    eng = fact.groupBy("engine").agg(
-        F.sum("sessions").cast(MONEY).alias("total"))
-    eng = eng.select(F.lit("engine").alias("scope"), F.col("engine").alias("value"), "total",
-                     F.lit(None).cast(MONEY).alias("revenue_total"))
-    conn = fact.groupBy("connection").agg(
-        sum_as(F.col("conversions_platform"), MONEY).alias("total"),
-        sum_as(F.col("revenue_platform"), MONEY).alias("revenue_total"))
-    conn = conn.select(F.lit("connection").alias("scope"), F.col("connection").alias("value"),
-                       "total", "revenue_total")
-    both = eng.unionByName(conn)
+    pairs = fact.groupBy("engine", "connection").agg(
+        *(sum_as(F.col(c), MONEY).alias(c) for c in ("sessions", "conversions_platform", "revenue_platform")))
+    # the fact is read once; few rows are left to be added up for each engine and connection
+    scopes = pairs.selectExpr("""inline(array(
+        named_struct('scope', 'engine', 'value', engine, 'total', sessions, 'revenue_total', CAST(NULL AS decimal(28,7))),
+        named_struct('scope', 'connection', 'value', connection, 'total', conversions_platform, 'revenue_total', revenue_platform)))""")
+    both = scopes.groupBy("scope", "value").agg(
+        *(sum_as(F.col(c), MONEY).alias(c) for c in ("total", "revenue_total")))
     return both.withColumn("gate_open", F.coalesce(F.col("total") > 0, F.lit(False)))
 
 
