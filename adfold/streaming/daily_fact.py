@@ -1,18 +1,17 @@
 """The canonical daily fact, maintained while the raw feeds arrive as streams.
 
 The four feeds are read as file streams. Each row is conformed and labelled
-exactly as in the batch report (:mod:`adfold.plans.platforms`) and the labelled
-rows of all platforms feed **one streaming aggregation** on the 19 fact
-dimensions. There is no watermark on purpose: restated rows may arrive hundreds
-of days after their report day and must still count, so every group stays in
-the state store (use the RocksDB provider for large facts).
-
-In ``update`` mode each micro-batch emits the complete current totals of the
-groups it touched. They are written as a change log, one folder per batch id
-(``batch_id=<n>``, overwritten whole on replay, so a restart never counts a row
-twice). The fact is the newest version of every group in the log, which
-:func:`read_fact` returns. :func:`compact` writes it as a base that names the last
-batch in it; from then on only later batches are read, and earlier ones may go.
+exactly as in the batch report (:mod:`adfold.plans.platforms`), and each
+micro-batch adds up its rows on the 19 fact dimensions. There is no watermark:
+restated rows may arrive hundreds of days after their report day and still count.
+
+What a micro-batch adds to each group it touches is written to a change log, one
+folder per batch id (``batch_id=<n>``, overwritten whole on replay, so a restart
+never counts a row twice). Sums and latest load dates can be merged in any order, so
+no group is kept in a state store and a batch costs as much as its own rows. The
+fact is the merged log, which :func:`read_fact` returns. :func:`compact` writes it as
+a base that names the last batch in it; from then on only later batches are read, and
+earlier ones may go.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adfold.config import DEFAULT_TENANT, Tenant
 from adfold.operators.aggregate import aggregate_to_grain
 from adfold.plans.feeds import FEEDS, conformed
-from adfold.plans.report import FACT_COLUMNS, FACT_DIMS, FACT_METRICS, all_platforms_registry, to_fact_shape
+from adfold.plans.report import FACT_DIMS, FACT_METRICS, all_platforms_registry, canonical_fact, to_fact_shape
 from adfold.sources.snapshots import complete_snapshots
 from adfold.sources.tables import FEED_TABLES, stream_table
 
@@ -46,29 +45,15 @@ def labelled_stream(streams: dict[str, DataFrame], tenant: Tenant = DEFAULT_TENA
 
 def _write_changes(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        changes = aggregate_to_grain(batch, FACT_DIMS, FACT_METRICS)
+        changes.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
     return write
 
 
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared
-    folder) unless the session already names a state store provider: the fact's
-    state grows with the number of groups and would not fit in executor memory."""
-    current = spark.conf.get(STATE_PROVIDER_CONF, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
-
-
 def start(streams: dict[str, DataFrame], out_dir: str, checkpoint: str,
           tenant: Tenant = DEFAULT_TENANT, available_now: bool = True) -> StreamingQuery:
     """Start maintaining the fact from ``streams`` (raw table name -> streaming DataFrame)."""
-    use_rocksdb_state(next(iter(streams.values())).sparkSession)
-    agg = aggregate_to_grain(labelled_stream(streams, tenant), FACT_DIMS, FACT_METRICS)
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = (labelled_stream(streams, tenant).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_write_changes(out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -83,8 +68,8 @@ def _batches(spark: SparkSession, folder: str) -> list[str]:
     return sorted(complete_snapshots(spark, folder), key=_number)
 
 
-def _versions(spark: SparkSession, out_dir: str, base_dir: str | None) -> DataFrame:
-    """Every version of every group since the newest base, with its ``batch_id``."""
+def _changes(spark: SparkSession, out_dir: str, base_dir: str | None) -> DataFrame:
+    """The newest base and what every later batch added to each group, with their ``batch_id``."""
     base = _batches(spark, base_dir)[-1:] if base_dir else []
     log = [b for b in _batches(spark, out_dir) if not base or _number(b) > _number(base[0])]
     parts = [spark.read.option("basePath", root).parquet(*paths) for root, paths in ((base_dir, base), (out_dir, log)) if paths]
@@ -93,24 +78,18 @@ def _versions(spark: SparkSession, out_dir: str, base_dir: str | None) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    values = [c for c in FACT_COLUMNS if c not in FACT_DIMS]
-    latest = versions.groupBy(*FACT_DIMS).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*FACT_DIMS, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def read_fact(spark: SparkSession, out_dir: str, base_dir: str | None = None) -> DataFrame:
-    """The newest version of every group in the change log and the base under it, in the fact's columns."""
-    return _newest(_versions(spark, out_dir, base_dir))
+    """The change log and the base under it, merged to one row per group, in the fact's columns."""
+    return canonical_fact(_changes(spark, out_dir, base_dir))
 
 
 def compact(spark: SparkSession, out_dir: str, base_dir: str) -> int:
     """Write the current fact as the newest base; return its last batch. The log up to that batch is no longer needed."""
-    versions = _versions(spark, out_dir, base_dir)
-    last = versions.agg(F.max("batch_id")).first()[0]
+    changes = _changes(spark, out_dir, base_dir)
+    last = changes.agg(F.max("batch_id")).first()[0]
     folder = f"{base_dir}/batch_id={last}"
     if folder.rpartition("/")[2] not in {b.rstrip("/").rpartition("/")[2] for b in _batches(spark, base_dir)}:
-        _newest(versions.where(F.col("batch_id") <= last)).write.mode("errorifexists").parquet(folder)
+        canonical_fact(changes.where(F.col("batch_id") <= last)).write.mode("errorifexists").parquet(folder)
     return last
 
 
