@@ -42,6 +42,13 @@ def test_report_gates_are_broadcast_lookups(spark, sf):
     assert len(re.findall(r"BroadcastHashJoin LeftOuter", text)) == 2
 
 
+def test_report_stores_only_the_gate_totals_on_the_way(spark, sf, monkeypatch):
+    stored = []
+    monkeypatch.setattr(report, "materialize", lambda df, name: stored.append(df.columns) or df)
+    report.build_report(spark, sf)
+    assert stored == [["scope", "value", "total", "revenue_total", "gate_open"]]
+
+
 def test_audit_scans_each_side_once(spark, sf):
     dev, prod = audits.session_pair(spark, sf)
     text = plan(audit.audit_long(dev, prod, audits.SESSION_DIMS, audits.SESSION_METRICS))
