@@ -17,17 +17,22 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import posixpath
 import re
 import xml.etree.ElementTree as ET
 import zipfile
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,12 +41,18 @@ from adfold.sources.snapshots import materialize
 MANIFEST_NAME = "gsheet_config.txt"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _ROWS_AT_ONCE = 10_000  # decoded rows handed to Spark at a time
+_TABLES_AT_ONCE = 8  # tables of a folder that are set up side by side
+_LONGEST_FIELD = 2**31 - 1
 # what decoding a damaged workbook can raise
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, StopIteration, AttributeError, RuntimeError)
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
 # ------------------------------------------------------------------- CSV
+def _csv_reader(spark: SparkSession, header: bool, multi_line: bool) -> DataFrameReader:
+    return spark.read.option("header", header).option("escape", '"').option("multiLine", multi_line)
+
+
 def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType | str | None = None,
              multi_line: bool = False) -> DataFrame:
     """Headered CSV files as one table, with ``_source_file`` naming each row's file.
@@ -51,12 +62,86 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType |
     delimiter and quotes (doubled), and line breaks if ``multi_line`` is set. A
     large file is then read by one task instead of many.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    reader = _csv_reader(spark, True, multi_line)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(paths)
     return df.withColumn("_source_file", F.col("_metadata.file_path"))
 
 
+def csv_column_names(header: list[str]) -> list[str]:
+    """Names as Spark gives them to CSV columns: ``_c<position>`` if blank, and the position added to repeated ones."""
+    lower = [name.lower() for name in header]
+    names = [f"_c{i}" if not name else f"{name}{i}" if lower.count(name.lower()) > 1 else name for i, name in enumerate(header)]
+    return names if len({name.lower() for name in names}) == len(names) else column_names(names, len(names))
+
+
+# the type of one value, as Spark infers it; the cheap patterns keep most values from casts that fail
+_VALUE_TYPE = """case
+    when value rlike '^[+-]?[0-9]+$' then case
+        when try_cast(value as int) is not null then 'int' when try_cast(value as bigint) is not null then 'bigint'
+        when length(value) <= 38 then 'decimal' else 'double' end
+    when value rlike '[0-9][-:][0-9]' then case
+        when value rlike '^-?[0-9]{4}-[0-9]{2}-[0-9]{2}$' and try_cast(value as date) is not null then 'date'
+        when try_cast(value as timestamp) is not null then 'timestamp' else 'string' end
+    when value rlike '^ *[+-]?[.]?[0-9]' or value in ('NaN', 'Inf', '-Inf', 'Infinity', '-Infinity')
+        then if(try_cast(value as double) is not null, 'double', 'string')
+    when lower(value) in ('true', 'false') then 'boolean'
+    else 'string' end"""
+_WIDENING = (("int", "bigint", "decimal", "double"), ("date", "timestamp"), ("boolean",))
+
+
+def _column_type(found: dict[str, int]) -> str:
+    """The narrowest type for all values of a column, given the types of its values and the most characters of each type."""
+    for order in _WIDENING:
+        if found and found.keys() <= set(order):
+            widest = max(found, key=order.index)
+            return f"decimal({max(found.values())},0)" if widest == "decimal" else widest
+    return "string"
+
+
+def csv_schemas(spark: SparkSession, folder: str, entries: list[str], multi_line: bool = False) -> dict[str, T.StructType]:
+    """Column names and types of many headered CSV files (or folders of them) directly inside ``folder``.
+
+    All files are read together for their headers, and those with equally many columns
+    together for their types, so the number of jobs doesn't grow with the number of
+    files. Files without a record have no columns.
+    """
+    depth = _qualified(spark, folder).toUri().getPath().rstrip("/").count("/") + 1
+    entry = F.split(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""), "/")[depth].alias("entry")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+
+    def paths(names):
+        return [literal_path(f"{folder}/{name}") for name in names]
+
+    def first(rows, record):  # one row a file, like the folder's listing
+        found = rows.select(entry, record.alias("record"), place).groupBy("entry").agg(F.min_by("record", "place").alias("record"))
+        return {unquote(r.entry): r.record for r in found.collect()}
+
+    line = F.col("value") if multi_line else F.trim("value")
+    heads = first(spark.read.text(paths(entries)).where(line != ""), F.col("value"))
+    unclosed = [name for name, head in heads.items() if multi_line and head.count('"') % 2]
+    if unclosed:  # headers with line breaks: a record of several fields doesn't fit one column, so Spark hands it over whole
+        records = _csv_reader(spark, False, multi_line).schema("field string, record string").option("columnNameOfCorruptRecord", "record")
+        quoted = F.concat(F.lit('"'), F.replace("field", F.lit('"'), F.lit('""')), F.lit('"'))
+        heads |= first(records.csv(paths(unclosed)), F.coalesce("record", quoted, F.lit('""')))
+    csv.field_size_limit(_LONGEST_FIELD)  # after a quote that is never closed, a header is as long as its file
+    headers = {name: next(csv.reader(io.StringIO(head, newline=""))) for name, head in heads.items()}
+
+    alike = defaultdict(list)
+    for name, header in headers.items():
+        alike[len(header)].append(name)
+    types: dict[tuple[str, int], dict[str, int]] = defaultdict(dict)
+    for width, names in alike.items():
+        columns = [f"_c{i}" for i in range(width)]
+        cells = _csv_reader(spark, True, multi_line).schema(", ".join(f"{c} string" for c in columns)).csv(paths(names))
+        values = cells.select(entry, F.posexplode(F.array(*columns)).alias("position", "value")).where("value <> ''")
+        found = values.select("entry", "position", F.expr(_VALUE_TYPE).alias("type"), F.length("value").alias("length"))
+        for r in found.groupBy("entry", "position", "type").agg(F.max("length").alias("longest")).collect():
+            types[unquote(r.entry), r.position][r.type] = r.longest
+    return {name: T.StructType([T.StructField(column, T.DataType.fromDDL(_column_type(types[name, i])))
+                                for i, column in enumerate(csv_column_names(headers.get(name, [])))]) for name in entries}
+
+
 # -------------------------------------------------------------- workbooks
 def _col_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
@@ -213,6 +298,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _qualified(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p)
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that would make it a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder`` (not recursive)."""
     jvm = spark.sparkContext._jvm
@@ -236,22 +331,31 @@ def ingest_folder(spark: SparkSession, folder: str, exports_dir: str | None = No
     Tables are named by file stem (by manifest name for sheet exports) and
     registered as temporary views. The report has one row per folder entry and
     export: ``(name, path, kind, status, reason)``; nothing fails silently.
+    A file that can't be set up as a table is reported and leaves the others alone.
     CSV fields may contain line breaks; without ``multi_line`` they may not, and
     large files are read by many tasks.
     Legacy ``.xls`` files are reported as unsupported (there is no decoder).
     """
     folder = folder.rstrip("/")
-    tables: dict[str, DataFrame] = {}
+    found: dict[str, tuple] = {}
     report: list[tuple] = []
 
-    def add(name, path, kind, df):
-        if name in tables:
+    def add(name, path, kind, table):
+        if name in found:
             report.append((name, path, kind, "failed", f"table name {name} already imported"))
         else:
-            tables[name] = df
-            report.append((name, path, kind, "imported", None))
+            found[name] = (path, kind, table)
+
+    def csv_table(path, schema):
+        return lambda: read_csv(spark, literal_path(path), schema, multi_line)
+
+    def workbook_table(book):
+        return lambda: decoded.where((F.col("path") == book.path) & F.col("cells").isNotNull()).select(
+            *(F.element_at("cells", F.lit(n)).alias(n) for n in book.names), F.col("path").alias("_source_file"))
 
     entries = list_folder(spark, folder)
+    csvs = [e for e in entries if posixpath.splitext(e)[1].lower() == ".csv"]
+    schemas = csv_schemas(spark, folder, csvs, multi_line) if csvs else {}
     workbooks = {}
     if any(posixpath.splitext(e)[1].lower() == ".xlsx" for e in entries):
         decoded = _decoded(spark, folder, "*.[xX][lL][sS][xX]")
@@ -262,26 +366,36 @@ def ingest_folder(spark: SparkSession, folder: str, exports_dir: str | None = No
         stem, ext = posixpath.splitext(entry)
         ext = ext.lower()
         if ext == ".csv":
-            add(stem, path, "csv", read_csv(spark, path, multi_line=multi_line))
+            add(stem, path, "csv", csv_table(path, schemas[entry]))
         elif ext == ".xlsx":
             book = workbooks[entry]
             if book.error:
                 report.append((stem, path, "workbook", "failed", book.error))
             else:
-                rows = decoded.where((F.col("path") == book.path) & F.col("cells").isNotNull())
-                add(stem, path, "workbook", rows.select(*(F.element_at("cells", F.lit(n)).alias(n) for n in book.names), F.col("path").alias("_source_file")))
+                add(stem, path, "workbook", workbook_table(book))
         elif ext == ".xls":
             report.append((stem, path, "workbook", "failed", "legacy .xls workbooks are not supported"))
         elif entry == MANIFEST_NAME:
             exports, failed = read_sheet_exports(spark, path, exports_dir or f"{folder}/exports")
             for name, df in exports.items():
-                add(name, path, "sheet_export", df)
+                add(name, path, "sheet_export", lambda df=df: df)
             for r in failed.collect():
                 report.append((None, r.path, "sheet_export", "failed", r.reason))
         elif entry != posixpath.basename(exports_dir or f"{folder}/exports"):
             report.append((stem, path, None, "skipped", "unsupported file type"))
-    if register_views:
-        for name, df in tables.items():
-            df.createOrReplaceTempView(name)
+
+    def set_up(name):
+        path, kind, table = found[name]
+        try:
+            df = table()
+            if register_views:
+                df.createOrReplaceTempView(f"`{name.replace('`', '``')}`")
+        except PySparkException as e:
+            return name, None, (name, path, kind, "failed", f"not a readable table: {e.getCondition() or type(e).__name__}")
+        return name, df, (name, path, kind, "imported", None)
+
+    with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
+        done = [*pool.map(set_up, found)]
+    report += [row for _, _, row in done]
     schema = "name string, path string, kind string, status string, reason string"
-    return Ingested(tables, spark.createDataFrame(report, schema))
+    return Ingested({name: df for name, df, _ in done if df is not None}, spark.createDataFrame(report, schema))

@@ -1,5 +1,7 @@
 import csv
 
+import pytest
+
 from adfold.sources import files
 from tests.workbooks import workbook_bytes
 
@@ -84,6 +86,57 @@ def test_sheet_exports_and_folder(spark, tmp_path):
     assert (files.MANIFEST_NAME, "failed") in rep
 
 
+# made-up columns, one for each type and for mixtures of them
+TYPED = {
+    "int": ["1", "-2"], "long": ["1", "3000000000"], "decimal": ["1", "12345678901234567890123"], "double": ["1", "2.5"],
+    "spaces": [" 1", "2"], "commas": ["1,234", "5"], "date": ["2024-01-02", ""], "moment": ["2024-01-02 10:00:00", "2024-01-02"],
+    "year": ["2024", "2024-01-02"], "flag": ["TRUE", "false"], "yes": ["yes", "no"], "nan": ["nan", "1"], "empty": ["", ""], "day": ["x", "y"],
+    "Day": ["1", "2"], "": ["a\nb", 'q"x"']}
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_schemas_equal_those_of_single_files(spark, tmp_path, multi_line):
+    columns = {k: v for k, v in TYPED.items() if k or multi_line}
+    with open(tmp_path / "typed.csv", "w", newline="") as f:
+        csv.writer(f, lineterminator="\n").writerows([list(columns), *zip(*columns.values())])
+    (tmp_path / "none.csv").write_text("")
+    (tmp_path / "parts.csv").mkdir()
+    _write_csv(tmp_path / "parts.csv" / "a.csv", [["a", "b"], [1, 2]])
+    _write_csv(tmp_path / "parts.csv" / "b.csv", [["a", "b"], [1.5, None]])
+    names = ["typed.csv", "none.csv", "parts.csv"]
+    schemas = files.csv_schemas(spark, str(tmp_path), names, multi_line)
+    for name in names:
+        alone = files.read_csv(spark, str(tmp_path / name), multi_line=multi_line).drop("_source_file")
+        assert [(f.name, f.dataType) for f in schemas[name]] == [(f.name, f.dataType) for f in alone.schema]
+
+
+def test_jobs_of_a_folder_do_not_grow_with_its_files(spark, tmp_path):
+    def jobs(n):
+        folder = tmp_path / str(n)
+        folder.mkdir()
+        for i in range(n):
+            _write_csv(folder / f"t{i}.csv", [["id", "name"], [i, "x"]])
+        spark.sparkContext.setJobGroup(f"import {n}", "")
+        try:
+            assert len(files.ingest_folder(spark, str(folder)).tables) == n
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"import {n}"))
+
+    assert jobs(12) == jobs(2)
+
+
+def test_odd_names_do_not_stop_a_folder(spark, tmp_path):
+    _write_csv(tmp_path / "sales [draft] +%20é.csv", [["a"], [1]])
+    _write_csv(tmp_path / "clash.csv", [["a", "a", "a0"], [1, 2, 3]])
+    # a damaged file whose header has a quote that is never closed
+    (tmp_path / "open.csv").write_text('"a,b\n' + "1,2\n" * 50_000)
+    tables = files.ingest_folder(spark, str(tmp_path)).tables
+    assert tables["open"].count() == 0
+    assert [r.a for r in tables["sales [draft] +%20é"].collect()] == [1]
+    assert [tuple(r)[:3] for r in tables["clash"].collect()] == [(1, 2, 3)]
+
+
 def test_sheet_id(spark):
     df = spark.createDataFrame([("https://x.invalid/spreadsheets/d/ID_1/edit",), ("no id",)], "u string")
     assert [r[0] for r in df.select(files.sheet_id(df.u)).collect()] == ["ID_1", None]
